@@ -10,11 +10,15 @@ the table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from betsentry.model.store import load_model
 from betsentry.operators import daily, features, quality, reports, routing
+from betsentry.plans import ingest, risk_model
 from betsentry.plans.tables import DEFAULT_DATABASE, replace_keyed_table, replace_table
-from betsentry.session import read_table
-from betsentry.sources.event_log import typed_events
+from betsentry.session import fresh_dir, read_table
+from betsentry.sources import landed
+from betsentry.sources.event_log import EVENT_COLUMNS, typed_events
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +207,154 @@ def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_event_log(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Writes the event log with exact repeats kept once; returns it as stored."""
     return replace_table(quality.dedupe_event_log(events(spark, data_dir)), "event_log_deduped", database)
+
+
+# Classifier ------------------------------------------------------------------------
+
+def feature_table(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The keyed corrected feature table the classifier reads, refreshed from the log."""
+    return customer_features_corrected(spark, data_dir, database)
+
+
+def training_set(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    features_df = feature_table(spark, data_dir, database)
+    return risk_model.training_set(features_df, risk_model.default_lookup(database))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_model.split_table(training_set(spark, data_dir), validation=False)
+
+
+def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_model.split_table(training_set(spark, data_dir), validation=True)
+
+
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_model.stand_in_average_precision(training_set(spark, data_dir), test_only=True)
+
+
+def average_precision_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_model.stand_in_average_precision(training_set(spark, data_dir), test_only=False)
+
+
+def model_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_model.holdout_scores(training_set(spark, data_dir))
+
+
+def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_model.early_stopping_curve(training_set(spark, data_dir))
+
+
+def trained_classifier(
+    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE
+) -> risk_model.TrainedClassifier:
+    """The tuned classifier for a data folder, searched once and then reused."""
+    features_df = feature_table(spark, data_dir, database)
+    return risk_model.train_classifier(spark, features_df, risk_model.default_lookup(database))
+
+
+def tuning_trials(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Runs (or reuses) the search and writes its trials table."""
+    trained = trained_classifier(spark, data_dir, database)
+    return replace_table(trained.trials, "tuning_trials", database)
+
+
+def best_trial(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The winning trial with its test average precision, written as a table."""
+    trained = trained_classifier(spark, data_dir, database)
+    return replace_table(trained.best, "best_trial", database)
+
+
+def train_high_risk_classifier(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The training job: features, training set, split, search, saved model."""
+    trained = trained_classifier(spark, data_dir, database)
+    return trained.best.withColumn("model_path", F.lit(trained.model_path))
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Test-split average precision of the chosen model, stored beside the model."""
+    trained = trained_classifier(spark, data_dir, database)
+    report = risk_model.holdout_evaluation(training_set(spark, data_dir, database), trained.model)
+    report.coalesce(1).write.mode("overwrite").parquet(f"{trained.model_path}/holdout_evaluation")
+    return spark.read.parquet(f"{trained.model_path}/holdout_evaluation")
+
+
+def save_and_reload_model(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    trained = trained_classifier(spark, data_dir, database)
+    keys = feature_table(spark, data_dir, database).select("customer_id")
+    return risk_model.save_and_reload(spark, trained.model, keys, fresh_dir(spark, "saved-models"))
+
+
+def batch_scores(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Scores every feature-table customer with the saved model, from keys alone."""
+    trained = trained_classifier(spark, data_dir, database)
+    model = load_model(spark, trained.model_path)
+    keys = spark.table(model.lookup.table_name).select("customer_id")
+    return risk_model.batch_scores(keys, model)
+
+
+def predicted_high_risk(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    return risk_model.predicted_high_risk(batch_scores(spark, data_dir, database))
+
+
+def score_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "score_requests")
+
+
+def score_request_features(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    features_df = feature_table(spark, data_dir, database)
+    return risk_model.score_request_features(
+        score_requests_table(spark, data_dir), features_df, risk_model.default_lookup(database)
+    )
+
+
+def score_requested_customers(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    trained = trained_classifier(spark, data_dir, database)
+    model = load_model(spark, trained.model_path)
+    return risk_model.score_requests(score_requests_table(spark, data_dir), model)
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Training rows whose features stop the day before a customer's first dated flag."""
+    t = typed(spark, data_dir)
+    spine = feature_table(spark, data_dir, database).select(
+        "customer_id", (F.col("is_high_risk") > 0).cast("int").alias("label")
+    )
+    cuts = features.first_flag_cuts(t)
+    pit = features.point_in_time_features(t).select("customer_id", *features.MODEL_FEATURES)
+    rows = spine.join(cuts, "customer_id", "left").join(pit, "customer_id", "left")
+    return rows.select(
+        "customer_id",
+        "cut_date",
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in features.MODEL_FEATURES],
+        "label",
+    )
+
+
+# Landed files --------------------------------------------------------------------
+
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_lines")
+
+
+def ingest_landed_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingests the landing area into an event log (fresh root unless given); returns its rows."""
+    paths = ingest.IngestPaths(root or fresh_dir(spark, "ingest"))
+    ingest.ingest_batch(spark, landed_lines(spark, data_dir), paths)
+    rows = ingest.event_log(spark, paths)
+    return rows.select(*EVENT_COLUMNS, "src_file", "line_no", "landed_at")
+
+
+def quarantine_landed_lines(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Writes the rejected lines of first deliveries, with reasons, as a table."""
+    classified = landed.classify_lines(landed.first_deliveries(landed_lines(spark, data_dir)))
+    return replace_table(landed.rejected_lines(classified), "quarantined_lines", database)
+
+
+def scan_landed_csv_permissive(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Writes every non-blank landed line, read schema-on-read, as the bronze table."""
+    return replace_table(landed.permissive_rows(landed_lines(spark, data_dir)), "bronze_landed", database)
+
+
+def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.delivery_audit(landed_lines(spark, data_dir))

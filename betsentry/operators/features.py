@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from betsentry.functions.columns import count_when, ratio2
 from betsentry.operators.daily import daily_partials
-from betsentry.sources.event_log import BET, REGISTER, SPORTS, WIN
+from betsentry.sources.event_log import BET, FLAG, REGISTER, SPORTS, WIN
 
 ACTIVITY_COLUMNS = [
     "active_betting_days", "total_num_of_bets", "avg_daily_bets", "total_wagered_amt",
@@ -287,6 +287,15 @@ def customer_features_as_of(typed: DataFrame, as_of) -> DataFrame:
     return customer_features(cut, corrected=True)
 
 
+def first_flag_cuts(typed: DataFrame) -> DataFrame:
+    """Per customer with a dated flag: the day before the earliest such flag."""
+    return (
+        typed.where((F.col("kind") == FLAG) & F.col("date").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.date_sub(F.min("date"), 1).alias("cut_date"))
+    )
+
+
 def point_in_time_features(typed: DataFrame) -> DataFrame:
     """Corrected features where a flagged customer's history stops before the flag.
 
@@ -294,14 +303,9 @@ def point_in_time_features(typed: DataFrame) -> DataFrame:
     never flagged on a valid day keep all their dated rows. The result has one
     row per customer with counted activity, without the registration spine.
     """
-    first_flag = (
-        typed.where((F.col("kind") == "flagged_high_risk") & F.col("date").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.date_sub(F.min("date"), 1).alias("cut_date"))
-    )
     kept = (
         typed.where(F.col("date").isNotNull())
-        .join(first_flag, "customer_id", "left")
+        .join(first_flag_cuts(typed), "customer_id", "left")
         .where(F.col("cut_date").isNull() | (F.col("date") <= F.col("cut_date")))
     )
     metrics = activity_metrics(customer_rollup(daily_partials(kept), True), True)

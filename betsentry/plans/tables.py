@@ -1,8 +1,11 @@
 """Catalog tables written by the jobs.
 
-Tables are Parquet tables in a Spark database. Replacing a table is a plain
-overwrite; a keyed table is validated before anything is written, so a bad
-input leaves the previous table exactly as it was.
+Tables are Parquet tables registered in a Spark database, stored at an
+explicit location under the shared state folder, so a job rerun on a fresh
+session (whose catalog may not remember the table) replaces the same files
+instead of failing on them. Replacing a table is a plain overwrite; a keyed
+table is validated before anything is written, so a bad input leaves the
+previous table exactly as it was.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betsentry.session import ensure_checkpoint_dir
+from betsentry.session import ensure_checkpoint_dir, state_root
 
 DEFAULT_DATABASE = "betsentry"
 
@@ -28,6 +31,10 @@ def qualified(database: str, name: str) -> str:
     return f"`{database}`.`{name}`"
 
 
+def table_location(spark: SparkSession, database: str, name: str) -> str:
+    return f"{state_root(spark)}/betsentry/tables/{database}/{name}"
+
+
 def replace_table(
     df: DataFrame,
     name: str,
@@ -40,7 +47,7 @@ def replace_table(
     spark = df.sparkSession
     ensure_database(spark, database)
     target = qualified(database, name)
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, database, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if comment is not None:
