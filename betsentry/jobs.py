@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from betsentry.model.store import load_model
 from betsentry.operators import daily, features, quality, reports, routing
-from betsentry.plans import ingest, risk_model
+from betsentry.plans import incremental, ingest, refresh, risk_model, workflow
 from betsentry.plans.tables import DEFAULT_DATABASE, replace_keyed_table, replace_table
 from betsentry.session import fresh_dir, read_table
 from betsentry.sources import landed
@@ -358,3 +358,70 @@ def scan_landed_csv_permissive(spark: SparkSession, data_dir: str, database: str
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.delivery_audit(landed_lines(spark, data_dir))
+
+
+# Table jobs ------------------------------------------------------------------------
+
+def refresh_event_tables(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Full recompute of bronze, the five typed tables and the daily table."""
+    return refresh.refresh_event_tables(spark, events(spark, data_dir), database)
+
+
+def build_customer_feature_table(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The project's feature job: validates the key, then replaces ``customer_features``.
+
+    Raises :class:`betsentry.plans.tables.KeyViolation`, writing nothing, when
+    a customer id is NULL or repeated (for example after a repeated registration).
+    """
+    rows = features.customer_features(typed(spark, data_dir))
+    return replace_keyed_table(rows, "customer_features", ["customer_id"], features.DESCRIPTION, database)
+
+
+def _log_with_landed(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """(typed log including newly ingested landed rows, typed new rows)."""
+    paths = ingest.IngestPaths(f"{root}/ingest")
+    ingest.ingest_batch(spark, landed_lines(spark, data_dir), paths)
+    cols = [*EVENT_COLUMNS, "src_file", "landed_at"]
+    new = ingest.event_log(spark, paths).select(*cols)
+    log = events(spark, data_dir).select(*cols).unionByName(new)
+    return typed_events(log), typed_events(new)
+
+
+def upsert_daily_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Builds the daily table from the log, ingests the landing area, and merges it in."""
+    root = root or fresh_dir(spark, "daily-upsert")
+    table = f"{root}/daily_activity"
+    incremental.write_daily_table(typed(spark, data_dir), table)
+    log, new = _log_with_landed(spark, data_dir, root)
+    incremental.upsert_daily(spark, table, log, new)
+    return incremental.read_daily_table(spark, table)
+
+
+UPSERT_FEATURE_COLUMNS = [
+    "customer_id", "gender", "age_band", "total_num_of_bets", "total_wagered_amt", "total_deposit_amt",
+    "total_withdrawal_amt", "registration_date", "last_active_date", "is_high_risk", "avg_daily_bets",
+    "avg_daily_wager", "deposit_freq", "withdrawal_freq", "win_rate", "active_betting_days_freq",
+    "sports_pct_of_bets", "sports_pct_of_wagers",
+]
+
+
+def upsert_customer_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Builds the feature table, ingests the landing area, and upserts touched customers."""
+    root = root or fresh_dir(spark, "feature-upsert")
+    first = f"{root}/features/v0"
+    features.customer_features(typed(spark, data_dir), corrected=True).write.mode("overwrite").parquet(first)
+    log, new = _log_with_landed(spark, data_dir, root)
+    merged = incremental.upsert_features(spark, spark.read.parquet(first), log, new)
+    merged.write.mode("overwrite").parquet(f"{root}/features/v1")
+    return spark.read.parquet(f"{root}/features/v1").select(*UPSERT_FEATURE_COLUMNS)
+
+
+def nightly_risk_workflow(spark: SparkSession, data_dir: str, run_root: str | None = None) -> DataFrame:
+    """Ingestion, tables, features, training and scoring as one restartable run."""
+    return workflow.nightly_risk_workflow(
+        spark,
+        events(spark, data_dir),
+        landed_lines(spark, data_dir),
+        score_requests_table(spark, data_dir),
+        run_root or fresh_dir(spark, "nightly"),
+    )

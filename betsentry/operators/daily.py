@@ -87,15 +87,17 @@ def daily_flag_markers(typed: DataFrame) -> DataFrame:
     )
 
 
-def daily_partials(typed: DataFrame) -> DataFrame:
+def daily_partials(typed: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Mergeable per-group partial aggregates of the activity rows.
 
     Group key: ``customer_id``, ``date`` and ``null_key_kind`` (the kind, only
     when a key is NULL). Sums and extremes are exact cents, so partials of
     disjoint row sets combine by sum, min and max; streaming and incremental
-    jobs rely on that.
+    jobs rely on that. ``extra_keys`` are further grouping columns (a
+    streaming job adds its watermark column).
     """
     acts = typed.where(F.col("kind").isin(*ACTIVITY_KINDS)).select(
+        *extra_keys,
         "customer_id",
         "date",
         "kind",
@@ -111,7 +113,7 @@ def daily_partials(typed: DataFrame) -> DataFrame:
     bet = _kind(BET)
     sports = bet & (F.col("game_type") == SPORTS)
     win = F.col("win_loss") == WIN
-    return acts.groupBy("customer_id", "date", "null_key_kind").agg(
+    return acts.groupBy("customer_id", "date", "null_key_kind", *extra_keys).agg(
         F.count(F.when(bet, F.col("date_transaction_id"))).alias("num_bets"),
         F.sum(F.when(bet, F.col("wager_amount"))).alias("total_wagered"),
         F.min(F.when(bet, F.col("wager_amount"))).alias("min_wager"),
@@ -133,12 +135,16 @@ def daily_partials(typed: DataFrame) -> DataFrame:
     )
 
 
-def finish_daily(partials: DataFrame, corrected: bool, exact: bool = False) -> DataFrame:
+def finish_daily(
+    partials: DataFrame, corrected: bool, exact: bool = False, keep_group_key: bool = False
+) -> DataFrame:
     """Turn partial aggregates into daily activity rows, zero-filling numbers.
 
     ``corrected`` keeps one row per group; otherwise a group with ``n`` flags
     is emitted ``n`` times (at least once), as the joined tables do. With
-    ``exact`` money stays as cents decimals (for further aggregation).
+    ``exact`` money stays as cents decimals (for further aggregation). With
+    ``keep_group_key`` the ``null_key_kind`` grouping column is kept, so stored
+    rows can later be matched to the group they came from.
     """
     def money(c: str) -> Column:
         v = F.coalesce(F.col(c), F.lit(0).cast("decimal(18,2)"))
@@ -160,6 +166,7 @@ def finish_daily(partials: DataFrame, corrected: bool, exact: bool = False) -> D
         money("total_withdrawal_amt"),
         F.when(flags > 0, 1).otherwise(0).cast("int").alias("is_high_risk"),
         *([] if corrected else [flags]),
+        *([F.col("null_key_kind")] if keep_group_key else []),
     )
     if corrected:
         return out
