@@ -35,7 +35,7 @@ DAILY_MONEY = [
 
 
 def _kind(k: str) -> Column:
-    return F.col("kind") == k
+    return F.col("event_type") == k
 
 
 def daily_bets(typed: DataFrame) -> DataFrame:
@@ -96,11 +96,12 @@ def daily_partials(typed: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFr
     jobs rely on that. ``extra_keys`` are further grouping columns (a
     streaming job adds its watermark column).
     """
-    acts = typed.where(F.col("kind").isin(*ACTIVITY_KINDS)).select(
+    acts = typed.where(F.col("event_type").isin(*ACTIVITY_KINDS)).select(
         *extra_keys,
         "customer_id",
         "date",
         "kind",
+        "event_type",
         "date_transaction_id",
         "wager_amount",
         "win_loss_amount",

@@ -162,7 +162,7 @@ def _present(c: str) -> Column:
 def customer_game_totals(typed: DataFrame) -> DataFrame:
     """Bets, stake, net result and winning bets per customer and game type."""
     return (
-        typed.where(F.col("kind") == BET)
+        typed.where(F.col("event_type") == BET)
         .groupBy("customer_id", "game_type")
         .agg(
             F.count("wager_amount").alias("num_bets"),
@@ -176,7 +176,7 @@ def customer_game_totals(typed: DataFrame) -> DataFrame:
 def customer_sports_profile(typed: DataFrame, game: str = SPORTS) -> DataFrame:
     """Profile of one game type per customer; the game filter runs before the shuffle."""
     g = (
-        typed.where((F.col("kind") == BET) & (F.col("game_type") == game))
+        typed.where((F.col("event_type") == BET) & (F.col("game_type") == game))
         .groupBy("customer_id")
         .agg(
             F.count("wager_amount").alias("sports_num_bets"),
@@ -208,7 +208,7 @@ def first_registrations(typed: DataFrame) -> DataFrame:
         F.col("gender").isNull().alias("e"), F.col("gender").alias("f"),
     )
     return (
-        typed.where((F.col("kind") == REGISTER) & F.col("customer_id").isNotNull())
+        typed.where((F.col("event_type") == REGISTER) & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.min(key).alias("r"))
         .select(
@@ -273,7 +273,7 @@ def customer_features(typed: DataFrame, corrected: bool = False, exact: bool = F
         spine = first_registrations(typed)
         metrics = metrics.drop("registration_date")
     else:
-        spine = typed.where(F.col("kind") == REGISTER).select("customer_id", "gender", "age_band")
+        spine = typed.where(F.col("event_type") == REGISTER).select("customer_id", "gender", "age_band")
     return _mix_and_fill(spine.join(metrics, "customer_id", "left"), corrected, exact)
 
 
@@ -290,7 +290,7 @@ def customer_features_as_of(typed: DataFrame, as_of) -> DataFrame:
 def first_flag_cuts(typed: DataFrame) -> DataFrame:
     """Per customer with a dated flag: the day before the earliest such flag."""
     return (
-        typed.where((F.col("kind") == FLAG) & F.col("date").isNotNull() & F.col("customer_id").isNotNull())
+        typed.where((F.col("event_type") == FLAG) & F.col("date").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.date_sub(F.min("date"), 1).alias("cut_date"))
     )
@@ -311,7 +311,7 @@ def point_in_time_features(typed: DataFrame) -> DataFrame:
     metrics = activity_metrics(customer_rollup(daily_partials(kept), True), True)
     spine = metrics.select("customer_id", F.lit(None).cast("string").alias("gender"),
                            F.lit(None).cast("string").alias("age_band"))
-    return _mix_and_fill(spine.join(metrics.drop("registration_date"), "customer_id"), True, False)
+    return _mix_and_fill(spine.join(metrics, "customer_id"), True, False)
 
 
 def label_value_counts(features: DataFrame) -> DataFrame:
@@ -332,13 +332,13 @@ def customer_money_totals(typed: DataFrame) -> DataFrame:
     """Money staked, won or lost, deposited and withdrawn per customer."""
     zero = _zero_money()
     return (
-        typed.where(F.col("kind").isin("bet", "deposit", "withdrawal") & F.col("customer_id").isNotNull())
+        typed.where(F.col("event_type").isin("bet", "deposit", "withdrawal") & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.sum(F.when(F.col("kind") == "bet", F.col("wager_amount"))).alias("w"),
-            F.sum(F.when(F.col("kind") == "bet", F.col("win_loss_amount"))).alias("n"),
-            F.sum(F.when(F.col("kind") == "deposit", F.col("deposit_amount"))).alias("d"),
-            F.sum(F.when(F.col("kind") == "withdrawal", F.col("withdrawal_amount"))).alias("x"),
+            F.sum(F.when(F.col("event_type") == "bet", F.col("wager_amount"))).alias("w"),
+            F.sum(F.when(F.col("event_type") == "bet", F.col("win_loss_amount"))).alias("n"),
+            F.sum(F.when(F.col("event_type") == "deposit", F.col("deposit_amount"))).alias("d"),
+            F.sum(F.when(F.col("event_type") == "withdrawal", F.col("withdrawal_amount"))).alias("x"),
         )
         .select(
             "customer_id",

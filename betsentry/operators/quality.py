@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betsentry.functions.columns import count_when, iso_day
-from betsentry.sources.event_log import ACTIVITY_KINDS, REGISTER
+from betsentry.sources.event_log import ACTIVITY_KINDS, KINDS, REGISTER
 
 LATE_AFTER_HOURS = 48
 
@@ -30,13 +30,13 @@ def dedupe_event_log(events: DataFrame) -> DataFrame:
 
 def unregistered_customers(typed: DataFrame) -> DataFrame:
     """Customers with bet, money or flag rows but no register row."""
-    active = F.col("kind").isin(*ACTIVITY_KINDS)
+    active = F.col("event_type").isin(*ACTIVITY_KINDS)
     return (
-        typed.where(F.col("customer_id").isNotNull() & F.col("kind").isNotNull())
+        typed.where(F.col("customer_id").isNotNull() & F.col("event_type").isin(*KINDS))
         .groupBy("customer_id")
         .agg(
             count_when(active).alias("events"),
-            count_when(F.col("kind") == REGISTER).alias("_regs"),
+            count_when(F.col("event_type") == REGISTER).alias("_regs"),
             F.min(F.when(active, F.col("date"))).alias("first_date"),
             F.max(F.when(active, F.col("date"))).alias("last_date"),
         )
@@ -48,7 +48,7 @@ def unregistered_customers(typed: DataFrame) -> DataFrame:
 def repeated_registrations(typed: DataFrame) -> DataFrame:
     """Customers with two or more register rows, which break the feature key."""
     return (
-        typed.where((F.col("kind") == REGISTER) & F.col("customer_id").isNotNull())
+        typed.where((F.col("event_type") == REGISTER) & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("registrations"),

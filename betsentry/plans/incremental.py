@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from betsentry.operators.daily import DAILY_COLUMNS, daily_partials, finish_daily
 from betsentry.operators.features import customer_features
-from betsentry.sources.event_log import ACTIVITY_KINDS, REGISTER
+from betsentry.sources.event_log import ACTIVITY_KINDS, KINDS, REGISTER
 from betsentry.session import ensure_checkpoint_dir
 
 GROUP_KEYS = ["customer_id", "date", "null_key_kind"]
@@ -53,7 +53,7 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
 
 def touched_groups(new_typed: DataFrame) -> DataFrame:
     """Daily groups that new rows fall in."""
-    acts = new_typed.where(F.col("kind").isin(*ACTIVITY_KINDS))
+    acts = new_typed.where(F.col("event_type").isin(*ACTIVITY_KINDS))
     nk = F.when(F.col("customer_id").isNull() | F.col("date").isNull(), F.col("kind"))
     return acts.select("customer_id", "date", nk.alias("null_key_kind")).distinct()
 
@@ -83,7 +83,7 @@ def upsert_daily(spark: SparkSession, path: str, log_typed: DataFrame, new_typed
 
 
 def touched_customers(new_typed: DataFrame) -> DataFrame:
-    return new_typed.where(F.col("customer_id").isNotNull() & F.col("kind").isNotNull()).select(
+    return new_typed.where(F.col("customer_id").isNotNull() & F.col("event_type").isin(*KINDS)).select(
         "customer_id"
     ).distinct()
 
@@ -103,4 +103,4 @@ def upsert_features(spark: SparkSession, current: DataFrame, log_typed: DataFram
 
 
 def registered_customers(typed: DataFrame) -> DataFrame:
-    return typed.where((F.col("kind") == REGISTER) & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    return typed.where((F.col("event_type") == REGISTER) & F.col("customer_id").isNotNull()).select("customer_id").distinct()

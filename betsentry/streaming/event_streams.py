@@ -221,7 +221,7 @@ def first_flag_alert_stream(
     so an alert is never repeated, restarts included.
     """
     typed = typed_events(read_stream(spark, source, schema, max_files))
-    flags = typed.where((F.col("kind") == FLAG) & F.col("customer_id").isNotNull()).select(
+    flags = typed.where((F.col("event_type") == FLAG) & F.col("customer_id").isNotNull()).select(
         "customer_id", "date", "landed_at"
     )
 
