@@ -217,8 +217,12 @@ def feature_table(spark: SparkSession, data_dir: str, database: str = DEFAULT_DA
 
 
 def training_set(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    features_df = feature_table(spark, data_dir, database)
-    return risk_model.training_set(features_df, risk_model.default_lookup(database))
+    """Labelled rows: features looked up by key from the corrected feature rows.
+
+    The rows are computed from the log rather than re-written as a table; the
+    model-building jobs write the keyed table that saved models look up.
+    """
+    return risk_model.training_set(corrected_features(spark, data_dir), risk_model.default_lookup(database))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +306,7 @@ def score_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_request_features(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    features_df = feature_table(spark, data_dir, database)
+    features_df = corrected_features(spark, data_dir)
     return risk_model.score_request_features(
         score_requests_table(spark, data_dir), features_df, risk_model.default_lookup(database)
     )
@@ -317,7 +321,7 @@ def score_requested_customers(spark: SparkSession, data_dir: str, database: str
 def point_in_time_training_set(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Training rows whose features stop the day before a customer's first dated flag."""
     t = typed(spark, data_dir)
-    spine = feature_table(spark, data_dir, database).select(
+    spine = corrected_features(spark, data_dir).select(
         "customer_id", (F.col("is_high_risk") > 0).cast("int").alias("label")
     )
     cuts = features.first_flag_cuts(t)
