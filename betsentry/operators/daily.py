@@ -171,10 +171,29 @@ def finish_daily(
     )
     if corrected:
         return out
-    # One copy per matching flag row, at least one: the outer-join fan-out.
-    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest(flags, F.lit(1))))).select(
-        *DAILY_COLUMNS
-    )
+    return fan_out(out).select(*DAILY_COLUMNS, *(["null_key_kind"] if keep_group_key else []))
+
+
+# A group repeated more often than this is expanded in chunks spread over tasks.
+FAN_OUT_CHUNK = 100_000
+
+
+def fan_out(rows: DataFrame, copies_col: str = "flags", chunk: int = FAN_OUT_CHUNK) -> DataFrame:
+    """Repeat each row ``greatest(copies, 1)`` times, as the flag join does.
+
+    Ordinary rows expand in place. A row to be repeated more than ``chunk``
+    times (a customer-day with a huge number of flag rows) is first split
+    into chunks that are shuffled apart, so no single task writes all its
+    copies.
+    """
+    n = F.greatest(F.col(copies_col), F.lit(1))
+    small = rows.where(n <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1), n)))
+    big = rows.where(n > chunk)
+    starts = F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))
+    chunks = big.withColumn("_chunk", F.explode(starts)).repartition("_chunk", "customer_id", "date")
+    size = F.least(F.lit(chunk), n - F.col("_chunk") * chunk)
+    spread = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop("_chunk")
+    return small.unionByName(spread)
 
 
 def gold_daily_activity(typed: DataFrame, corrected: bool = False, exact: bool = False) -> DataFrame:

@@ -169,3 +169,10 @@ def test_ratio_rounding_is_half_up_on_exact_values(spark):
     df = spark.createDataFrame([(57, 200), (201, 200), (1, 0)], "a int, b int")
     got = [r.q for r in df.select(ratio2(F.col("a"), F.col("b")).alias("q")).collect()]
     assert got == [0.29, 1.01, None]
+
+
+def test_fan_out_spreads_huge_groups(spark):
+    rows = spark.createDataFrame([("x", None, 0), ("y", None, 3), ("z", None, 25)],
+                                 "customer_id string, date date, flags int")
+    out = daily.fan_out(rows, chunk=4).groupBy("customer_id").count().collect()
+    assert {r.customer_id: r["count"] for r in out} == {"x": 1, "y": 3, "z": 25}

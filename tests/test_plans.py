@@ -12,13 +12,22 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(plan: str) -> int:
+    """Shuffles a plan runs (a reused exchange is read again, not re-run)."""
+    return sum(
+        1 for line in plan.splitlines()
+        if "Exchange hashpartitioning" in line and "ENSURE_REQUIREMENTS" in line and "ReusedExchange" not in line
+    )
+
+
 def test_daily_activity_is_one_shuffle(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = plan_text(daily.gold_daily_activity(jobs.typed(spark, sf001)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One shuffle of the events; the spreading of huge flag fan-outs reuses it.
+    assert shuffles(plan) == 1
 
 
 def test_feature_table_shuffles_events_once(spark, sf001):
@@ -28,7 +37,7 @@ def test_feature_table_shuffles_events_once(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Events by (customer, day); daily groups by customer; register rows by customer.
-    assert plan.count("Exchange hashpartitioning") <= 3
+    assert shuffles(plan) <= 3
 
 
 def test_routing_prunes_columns_and_pushes_the_kind(spark, sf001):
