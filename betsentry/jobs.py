@@ -429,3 +429,8 @@ def nightly_risk_workflow(spark: SparkSession, data_dir: str, run_root: str | No
         score_requests_table(spark, data_dir),
         run_root or fresh_dir(spark, "nightly"),
     )
+
+
+def rolling_deposit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the busiest seven-day span of deposits (count and sum)."""
+    return features.rolling_deposit_velocity(typed(spark, data_dir))

@@ -21,7 +21,7 @@ Two variants:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betsentry.functions.columns import count_when, ratio2
@@ -348,3 +348,33 @@ def customer_money_totals(typed: DataFrame) -> DataFrame:
             F.coalesce("x", zero).cast("double").alias("total_withdrawn"),
         )
     )
+
+
+def rolling_deposit_velocity(typed: DataFrame, days: int = 7) -> DataFrame:
+    """Per customer: the most deposits, and the largest deposited sum, in any ``days``-day span.
+
+    A burst of deposits in a short span is a common sign of chasing losses.
+    The window runs over the one-row-per-customer-day table, so a very active
+    customer contributes at most one row per day to its window partition.
+    """
+    per_day = (
+        daily_partials(typed)
+        .where(F.col("customer_id").isNotNull() & F.col("date").isNotNull() & (F.col("num_deposits") > 0))
+        .select("customer_id", "date", "num_deposits", F.coalesce("total_deposit_amt", _zero_money()).alias("amt"))
+    )
+    span = (
+        Window.partitionBy("customer_id")
+        .orderBy(F.unix_date("date"))
+        .rangeBetween(-(days - 1), 0)
+    )
+    rolled = per_day.select(
+        "customer_id",
+        "date",
+        F.sum("num_deposits").over(span).alias("n"),
+        F.sum("amt").over(span).alias("amount"),
+    )
+    return rolled.groupBy("customer_id").agg(
+        F.max("n").cast("bigint").alias("max_deposits_in_span"),
+        F.max("amount").cast("double").alias("max_deposited_in_span"),
+        F.max_by("date", F.struct("n", "amount")).alias("span_end_date"),
+    )
