@@ -14,6 +14,7 @@ reuse it instead of searching again.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,9 @@ from betsentry.model.training import (
 )
 from betsentry.model.tuning import PARALLELISM, SEARCH_SEED, TRIALS, run_search
 from betsentry.operators.features import MODEL_FEATURES
-from betsentry.session import state_root
+from betsentry.session import ensure_checkpoint_dir, state_root
 
+ROWS_PER_PARTITION = 200_000
 UNTUNED = BoostParams(max_depth=5, learning_rate=0.1, n_estimators=50)
 CURVE_ROUNDS = 200
 FEATURE_TABLE = "customer_features_corrected"
@@ -74,16 +76,33 @@ def three_way(training: DataFrame) -> Splits:
     return Splits(part("train"), part("validation"), part("test"))
 
 
+def _materialised(training: DataFrame) -> DataFrame:
+    """The training rows written once to the checkpoint folder.
+
+    Fitting, per-round validation and scoring each read them; without this
+    every pass would recompute the features from the event log.
+    """
+    ensure_checkpoint_dir(training.sparkSession)
+    rows = training.checkpoint()
+    # Boosting runs several distributed jobs per tree; on small training sets
+    # the per-task overhead dominates, so keep about ROWS_PER_PARTITION rows in
+    # each partition (one row per customer, so this grows with the customers).
+    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    if parts < rows.rdd.getNumPartitions():
+        rows = rows.coalesce(parts)
+    return rows
+
+
 def holdout_scores(training: DataFrame, params: BoostParams = UNTUNED) -> DataFrame:
     """Fit on train, stop on validation, score the test customers."""
-    sp = three_way(training)
+    sp = three_way(_materialised(training))
     fitted = fit_with_early_stopping(sp.train, sp.validation, MODEL_FEATURES, params)
     return fitted.score(sp.test, MODEL_FEATURES).select("customer_id", "label", "score")
 
 
 def early_stopping_curve(training: DataFrame, params: BoostParams = UNTUNED, rounds: int = CURVE_ROUNDS) -> DataFrame:
     """Validation loss per round up to where patience ends training, and the best round."""
-    sp = three_way(training)
+    sp = three_way(_materialised(training))
     fitted = fit_with_early_stopping(sp.train, sp.validation, MODEL_FEATURES, params.with_rounds(rounds))
     losses = fitted.losses
     best = fitted.rounds
@@ -122,7 +141,7 @@ def train_classifier(
     ``store`` is the folder for the finished search; by default a folder
     under the shared state root named by the training rows' fingerprint.
     """
-    training = training_set(features, lookup)
+    training = _materialised(training_set(features, lookup))
     if store is None:
         store = f"{state_root(spark)}/betsentry/models/{_fingerprint(training, trials, seed)}"
     try:
