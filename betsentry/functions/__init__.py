@@ -8,7 +8,6 @@ from betsentry.functions.columns import (
     integer_text,
     iso_day,
     mean2,
-    money_double,
     ratio2,
 )
 
@@ -20,6 +19,5 @@ __all__ = [
     "integer_text",
     "iso_day",
     "mean2",
-    "money_double",
     "ratio2",
 ]

@@ -64,11 +64,6 @@ def mean2(total: Column, count: Column) -> Column:
     return ratio2(total, count)
 
 
-def money_double(c: Column) -> Column:
-    """Exact cents presented as DOUBLE for output tables."""
-    return c.cast("double")
-
-
 def count_when(condition: Column) -> Column:
     """Rows where ``condition`` is true; NULL conditions do not count."""
     return F.count(F.when(condition, F.lit(1)))

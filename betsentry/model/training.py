@@ -15,7 +15,6 @@ have built.
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
@@ -175,14 +174,3 @@ def fit_with_early_stopping(
     losses = round_losses(gbt, vl) if params.n_estimators > 0 else []
     best, _ = early_stop(losses, patience) if losses else (len(gbt.trees), len(gbt.trees))
     return FittedBooster(PipelineModel(stages=[va, gbt]), best, params, losses)
-
-
-def logistic_loss(label: Column, p: Column) -> Column:
-    """Per-row negative log-likelihood of ``label`` under probability ``p``."""
-    eps = F.lit(1e-15)
-    q = F.least(F.greatest(p, eps), F.lit(1.0) - eps)
-    return -(label * F.log(q) + (F.lit(1.0) - label) * F.log(F.lit(1.0) - q))
-
-
-def is_finite(x: float | None) -> bool:
-    return x is not None and not math.isnan(x) and not math.isinf(x)

@@ -203,9 +203,6 @@ def score_requests(requests: DataFrame, model: SavedModel) -> DataFrame:
     return scored.select("request_id", "customer_id", "requested_at", "score", "prediction")
 
 
-def score_requests_stream_shape(scored: DataFrame) -> DataFrame:
-    return scored.select("request_id", "customer_id", "score", "prediction")
-
 
 def save_and_reload(spark: SparkSession, model: SavedModel, keys: DataFrame, path: str) -> DataFrame:
     """Save the model with its lookup, load it fresh, and score keys with both."""
