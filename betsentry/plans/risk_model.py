@@ -35,6 +35,8 @@ from betsentry.operators.features import MODEL_FEATURES
 from betsentry.session import ensure_checkpoint_dir, state_root
 
 ROWS_PER_PARTITION = 200_000
+# Part of a stored search's address; changes whenever what a search computes changes.
+SEARCH_FORMAT = 1
 UNTUNED = BoostParams(max_depth=5, learning_rate=0.1, n_estimators=50)
 CURVE_ROUNDS = 200
 FEATURE_TABLE = "customer_features_corrected"
@@ -116,7 +118,7 @@ def _fingerprint(training: DataFrame, trials: int, seed: int) -> str:
     h = training.agg(
         F.sum(F.xxhash64(*training.columns) % F.lit(1_000_000_007)).alias("h"), F.count(F.lit(1)).alias("n")
     ).first()
-    return f"t{trials}-s{seed}-n{h['n']}-h{h['h']}"
+    return f"v{SEARCH_FORMAT}-t{trials}-s{seed}-n{h['n']}-h{h['h']}"
 
 
 @dataclass

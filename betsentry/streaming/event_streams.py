@@ -69,10 +69,26 @@ def read_batches(spark: SparkSession, path: str, empty_schema: StructType | None
         return spark.createDataFrame([], empty_schema)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(query_builder, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes the partitions of its state on first start.
+
+    A streaming aggregation keeps as many state partitions as shuffle
+    partitions were configured when it first started (later restarts reuse
+    the number stored in the checkpoint), so the setting is applied only
+    while the query starts.
+    """
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def _finish(q: StreamingQuery, available_now: bool) -> StreamingQuery:
@@ -155,7 +171,7 @@ def _merge_updated_days(spark: SparkSession, updated: DataFrame, table: str, sta
 
 def daily_activity_stream(
     spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = None,
+    available_now: bool = True, max_files: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain the corrected daily table from arriving events; no row is dropped as late."""
     ensure_checkpoint_dir(spark)
@@ -165,7 +181,8 @@ def daily_activity_stream(
     def each(updated: DataFrame, batch_id: int) -> None:
         _merge_updated_days(spark, updated, table, f"{checkpoint}/_staging", batch_id)
 
-    q = _run(partials.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/query", available_now)
+    q = _run(partials.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/query", available_now,
+             state_partitions)
     return _finish(q, available_now)
 
 
@@ -176,6 +193,7 @@ def read_daily(spark: SparkSession, table: str) -> DataFrame:
 def daily_activity_with_lateness_stream(
     spark: SparkSession, source: str, schema: StructType, table: str, late_table: str, checkpoint: str,
     available_now: bool = True, max_files: int | None = None, late_after_hours: int = LATE_AFTER_HOURS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Daily table of rows landing at most ``late_after_hours`` after their day; late rows apart.
 
@@ -203,7 +221,8 @@ def daily_activity_with_lateness_stream(
     def each(updated: DataFrame, batch_id: int) -> None:
         _merge_updated_days(spark, updated, table, f"{checkpoint}/_staging", batch_id)
 
-    q2 = _run(partials.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/daily", available_now)
+    q2 = _run(partials.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/daily", available_now,
+              state_partitions)
     _finish(q1, available_now)
     return _finish(q2, available_now)
 
