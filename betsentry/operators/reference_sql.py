@@ -24,8 +24,7 @@ def _c(x: str) -> str:
     return f"CAST(({x}) * 100 AS BIGINT)"
 
 
-TYPED_EVENTS = """
-typed AS (
+_TYPED_SELECT = """
   SELECT customer_id, age_band, gender,
          CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date AS DATE) END AS date,
          date_transaction_id, event_type, game_type, win_loss,
@@ -38,9 +37,22 @@ typed AS (
          CASE WHEN event_type IN ('bet', 'deposit', 'withdrawal', 'register', 'flagged_high_risk')
               THEN event_type END AS kind,
          landed_at
-  FROM bet_events
+  FROM bet_events"""
+
+TYPED_EVENTS = f"""
+typed AS ({_TYPED_SELECT}
+)"""
+
+
+def _typed_where(condition: str) -> str:
+    """The typed CTE restricted to rows meeting ``condition``."""
+    return f"""
+typed AS (
+  SELECT * FROM ({_TYPED_SELECT}
+  ) AS t WHERE {condition}
 )"""
 
+
 SILVER_BETS = f"""WITH {TYPED_EVENTS}
 SELECT customer_id, date, date_transaction_id, event_type, game_type,
        CAST(wager_amount AS DOUBLE) AS wager_amount, win_loss,
@@ -469,3 +481,69 @@ BY_QUERY = {
     "event_log_duplicates": EVENT_LOG_DUPLICATES,
     "dedupe_event_log": DEDUPE_EVENT_LOG,
 }
+
+
+# Corrected features over rows dated on or before a cut-off (NULL days left out).
+def _as_of(as_of: str) -> str:
+    cut = _typed_where(f"date IS NOT NULL AND date <= DATE '{as_of}'")
+    joined = _CORRECTED_JOINED.replace(TYPED_EVENTS, cut, 1)
+    return f"""WITH {joined}, f2 AS ({_FEATURE_SELECT} FROM mix)
+SELECT customer_id, active_betting_days, total_num_of_bets, avg_daily_bets, avg_daily_wager,
+       total_deposit_amt, total_withdrawal_amt, deposit_freq, withdrawal_freq, win_rate,
+       active_betting_days_freq, sports_pct_of_bets, sports_pct_of_wagers, registration_date,
+       last_active_date, is_high_risk
+FROM f2"""
+
+
+CUSTOMER_FEATURES_AS_OF = _as_of("2024-06-30")
+
+_MODEL_FEATURES = """active_betting_days_freq, avg_daily_bets, avg_daily_wager, deposit_freq,
+       total_deposit_amt, withdrawal_freq, total_withdrawal_amt, sports_pct_of_bets,
+       sports_pct_of_wagers, win_rate"""
+
+_TRAINING = f"""{_CORRECTED_JOINED}, f2 AS ({_FEATURE_SELECT} FROM mix),
+training AS (
+  SELECT customer_id, {_MODEL_FEATURES}, is_high_risk,
+         CAST(CASE WHEN is_high_risk > 0 THEN 1 ELSE 0 END AS INTEGER) AS label,
+         CAST(CAST('0x' || substr(md5('55:' || customer_id), 1, 8) AS UBIGINT) % 100 AS INTEGER) AS bucket
+  FROM f2
+)"""
+
+TRAINING_SET = f"""WITH {_TRAINING}
+SELECT customer_id, {_MODEL_FEATURES}, is_high_risk, label FROM training"""
+
+TRAIN_TEST_SPLIT = f"""WITH {_TRAINING}
+SELECT customer_id, bucket, CASE WHEN bucket < 33 THEN 'test' ELSE 'train' END AS split, label
+FROM training"""
+
+TRAIN_VALIDATION_TEST_SPLIT = f"""WITH {_TRAINING}
+SELECT customer_id, bucket,
+       CASE WHEN bucket < 33 THEN 'test' WHEN bucket < 50 THEN 'validation' ELSE 'train' END AS split, label
+FROM training"""
+
+
+def _average_precision(where: str) -> str:
+    return f"""WITH {_TRAINING},
+g AS (SELECT total_deposit_amt AS s, sum(label) AS pos, count(*) AS n FROM training {where} GROUP BY 1),
+c AS (SELECT pos, n, sum(pos) OVER (ORDER BY s DESC) AS cum_pos, sum(n) OVER (ORDER BY s DESC) AS cum_n FROM g)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(coalesce(sum(pos), 0) AS BIGINT) AS positives,
+       CASE WHEN sum(pos) > 0 THEN CAST(sum(pos * cum_pos / cum_n) / sum(pos) AS DOUBLE) END AS average_precision
+FROM c"""
+
+
+AVERAGE_PRECISION = _average_precision("WHERE bucket < 33")
+AVERAGE_PRECISION_BINNED = _average_precision("")
+
+SCORE_REQUEST_FEATURES = f"""WITH {_CORRECTED_JOINED}, f2 AS ({_FEATURE_SELECT} FROM mix)
+SELECT r.request_id, r.customer_id, {', '.join('f2.' + c.strip() for c in _MODEL_FEATURES.split(','))}
+FROM score_requests r LEFT JOIN f2 ON r.customer_id = f2.customer_id"""
+
+BY_QUERY.update({
+    "customer_features_as_of": CUSTOMER_FEATURES_AS_OF,
+    "training_set": TRAINING_SET,
+    "train_test_split": TRAIN_TEST_SPLIT,
+    "train_validation_test_split": TRAIN_VALIDATION_TEST_SPLIT,
+    "average_precision": AVERAGE_PRECISION,
+    "average_precision_binned": AVERAGE_PRECISION_BINNED,
+    "score_request_features": SCORE_REQUEST_FEATURES,
+})
