@@ -299,19 +299,18 @@ def first_flag_cuts(typed: DataFrame) -> DataFrame:
 def point_in_time_features(typed: DataFrame) -> DataFrame:
     """Corrected features where a flagged customer's history stops before the flag.
 
-    The cut is the day before the customer's earliest dated flag; customers
-    never flagged on a valid day keep all their dated rows. The result has one
-    row per customer with counted activity, without the registration spine.
+    Each customer is cut off as ``customer_features_as_of`` would cut them at
+    the day before their earliest dated flag; customers never flagged on a
+    valid day keep all their dated rows. Rows with a NULL day never count, and
+    a customer whose registration falls after their cut has no row.
     """
     kept = (
         typed.where(F.col("date").isNotNull())
         .join(first_flag_cuts(typed), "customer_id", "left")
         .where(F.col("cut_date").isNull() | (F.col("date") <= F.col("cut_date")))
+        .drop("cut_date")
     )
-    metrics = activity_metrics(customer_rollup(daily_partials(kept), True), True)
-    spine = metrics.select("customer_id", F.lit(None).cast("string").alias("gender"),
-                           F.lit(None).cast("string").alias("age_band"))
-    return _mix_and_fill(spine.join(metrics, "customer_id"), True, False)
+    return customer_features(kept, corrected=True)
 
 
 def label_value_counts(features: DataFrame) -> DataFrame:

@@ -547,3 +547,30 @@ BY_QUERY.update({
     "average_precision_binned": AVERAGE_PRECISION_BINNED,
     "score_request_features": SCORE_REQUEST_FEATURES,
 })
+
+_ISO = "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date AS DATE) END"
+_CUTS = f"""SELECT customer_id, min({_ISO}) - 1 AS cut_date FROM bet_events
+  WHERE event_type = 'flagged_high_risk' AND customer_id IS NOT NULL AND {_ISO} IS NOT NULL
+  GROUP BY customer_id"""
+
+_PIT_TYPED = f"""
+typed AS (
+  SELECT t.* FROM ({_TYPED_SELECT}
+  ) AS t LEFT JOIN ({_CUTS}) AS c ON t.customer_id = c.customer_id
+  WHERE t.date IS NOT NULL AND (c.cut_date IS NULL OR t.date <= c.cut_date)
+)"""
+
+POINT_IN_TIME_TRAINING_SET = f"""WITH {_CORRECTED_JOINED.replace(TYPED_EVENTS, _PIT_TYPED, 1)},
+f2 AS ({_FEATURE_SELECT} FROM mix),
+spine AS (SELECT DISTINCT customer_id FROM bet_events WHERE event_type = 'register' AND customer_id IS NOT NULL),
+flagged AS (SELECT DISTINCT customer_id FROM bet_events
+            WHERE event_type = 'flagged_high_risk' AND customer_id IS NOT NULL),
+cuts AS ({_CUTS})
+SELECT s.customer_id, cuts.cut_date,
+       {', '.join(f'coalesce(f2.{c.strip()}, 0) AS {c.strip()}' for c in _MODEL_FEATURES.split(','))},
+       CAST(CASE WHEN flagged.customer_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM spine s LEFT JOIN cuts ON s.customer_id = cuts.customer_id
+             LEFT JOIN f2 ON s.customer_id = f2.customer_id
+             LEFT JOIN flagged ON s.customer_id = flagged.customer_id"""
+
+BY_QUERY["point_in_time_training_set"] = POINT_IN_TIME_TRAINING_SET
