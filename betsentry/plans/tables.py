@@ -65,6 +65,11 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def drop_table_if_exists(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> None:
+    """Drop a table from the catalog; a missing table is not an error."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
+
+
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values that are NULL in any key column or held by several rows."""
     null_key = F.lit(False)
