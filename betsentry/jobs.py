@@ -434,3 +434,13 @@ def nightly_risk_workflow(spark: SparkSession, data_dir: str, run_root: str | No
 def rolling_deposit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, the busiest seven-day span of deposits (count and sum)."""
     return features.rolling_deposit_velocity(typed(spark, data_dir))
+
+
+def customer_feature_drift(
+    spark: SparkSession, data_dir: str, baseline: str = "2024-06-30", current: str = "2024-12-31"
+) -> DataFrame:
+    """How far each model feature's distribution moved between two cut-off dates."""
+    t = typed(spark, data_dir)
+    return features.feature_drift(
+        features.customer_features_as_of(t, baseline), features.customer_features_as_of(t, current)
+    )

@@ -377,3 +377,59 @@ def rolling_deposit_velocity(typed: DataFrame, days: int = 7) -> DataFrame:
         F.max("amount").cast("double").alias("max_deposited_in_span"),
         F.max_by("date", F.struct("n", "amount")).alias("span_end_date"),
     )
+
+
+def feature_drift(baseline: DataFrame, current: DataFrame, feature_names=None, bins: int = 10) -> DataFrame:
+    """Per model feature: mean at two points in time and the population stability index.
+
+    The baseline's approximate quantiles cut each feature into ``bins`` ranges
+    (ties merged); the index sums ``(q - p) * ln(q / p)`` over the ranges,
+    where ``p`` and ``q`` are the baseline and current shares (each at least
+    1e-6). Values under 0.1 are usually read as stable, above 0.25 as shifted.
+    The range bounds form a table with one row per feature, so joining them
+    back costs no shuffle of the rows.
+    """
+    names = list(feature_names or MODEL_FEATURES)
+
+    def long(df: DataFrame) -> DataFrame:
+        return df.select("customer_id", *[F.col(c).cast("double").alias(c) for c in names]).unpivot(
+            "customer_id", names, "feature", "value"
+        )
+
+    base, cur = long(baseline), long(current)
+    probs = [i / bins for i in range(1, bins)]
+    bounds = base.groupBy("feature").agg(
+        F.array_distinct(F.percentile_approx("value", probs, 10_000)).alias("bounds")
+    )
+
+    def shares(df: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
+        b = df.join(F.broadcast(bounds), "feature").withColumn(
+            "bin", F.size(F.filter("bounds", lambda x: F.col("value") > x))
+        )
+        per_bin = b.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(f"{tag}_n"))
+        totals = df.groupBy("feature").agg(
+            F.count(F.lit(1)).alias(f"{tag}_rows"), F.avg("value").alias(f"{tag}_mean")
+        )
+        return per_bin, totals
+
+    base_bins, base_tot = shares(base, "baseline")
+    cur_bins, cur_tot = shares(cur, "current")
+    eps = F.lit(1e-6)
+    joined = (
+        base_bins.join(cur_bins, ["feature", "bin"], "full")
+        .join(base_tot, "feature", "left")
+        .join(cur_tot, "feature", "left")
+    )
+    p = F.greatest(F.coalesce(F.col("baseline_n"), F.lit(0)) / F.col("baseline_rows"), eps)
+    q = F.greatest(F.coalesce(F.col("current_n"), F.lit(0)) / F.col("current_rows"), eps)
+    return (
+        joined.withColumn("term", (q - p) * F.log(q / p))
+        .groupBy("feature")
+        .agg(
+            F.first("baseline_mean", ignorenulls=True).alias("baseline_mean"),
+            F.first("current_mean", ignorenulls=True).alias("current_mean"),
+            F.sum("term").alias("psi"),
+            F.first("baseline_rows", ignorenulls=True).cast("bigint").alias("baseline_rows"),
+            F.first("current_rows", ignorenulls=True).cast("bigint").alias("current_rows"),
+        )
+    )
