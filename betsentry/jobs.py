@@ -444,3 +444,9 @@ def customer_feature_drift(
     return features.feature_drift(
         features.customer_features_as_of(t, baseline), features.customer_features_as_of(t, current)
     )
+
+
+def scored_customers_by_band(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Share of customers the saved model flags, per age band and gender."""
+    scores = batch_scores(spark, data_dir, database)
+    return risk_model.scores_by_band(scores, features.first_registrations(typed(spark, data_dir)))

@@ -221,3 +221,26 @@ def stand_in_average_precision(training: DataFrame, test_only: bool) -> DataFram
     if test_only:
         rows = rows.where(F.col("split") == "test")
     return average_precision(rows.withColumn("score", F.col("total_deposit_amt")), "label", "score")
+
+
+def scores_by_band(scores: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Share of scored customers predicted high risk per age band and gender.
+
+    ``scores`` holds ``customer_id``, ``score`` and ``prediction``;
+    ``registrations`` one row per customer with ``age_band`` and ``gender``.
+    Customers without a registration fall in the NULL band.
+    """
+    rows = scores.join(registrations.select("customer_id", "age_band", "gender"), "customer_id", "left")
+    return (
+        rows.groupBy("age_band", "gender")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("prediction") == 1, 1)).alias("predicted_high_risk"),
+            F.avg("score").alias("mean_score"),
+        )
+        .withColumn(
+            "share_predicted",
+            F.try_divide(F.col("predicted_high_risk").cast("double"), F.col("customers").cast("double")),
+        )
+        .orderBy(F.col("age_band").asc_nulls_last(), F.col("gender").asc_nulls_last())
+    )

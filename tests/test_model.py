@@ -154,3 +154,20 @@ def test_point_in_time_features_ignore_activity_from_the_flag_on(spark, sf0001):
         before = late.where((F.col("customer_id") == r.customer_id) & (F.col("date") <= F.lit(r.cut_date)))
         if before.where(F.col("kind") == "deposit").count() == 0:
             assert r.total_deposit_amt == 0.0
+
+
+def test_scores_by_band_counts_every_customer(spark):
+    # Made-up scores and registrations for the test.
+    scores = spark.createDataFrame(
+        [("a", 0.9, 1), ("b", 0.2, 0), ("c", 0.7, 1), ("d", 0.1, 0)],
+        "customer_id string, score double, prediction int",
+    )
+    regs = spark.createDataFrame(
+        [("a", "18-24", "M"), ("b", "18-24", "M"), ("c", "25-34", "F")],
+        "customer_id string, age_band string, gender string",
+    )
+    rows = {(r.age_band, r.gender): r for r in risk_model.scores_by_band(scores, regs).collect()}
+    assert rows[("18-24", "M")].customers == 2 and rows[("18-24", "M")].share_predicted == 0.5
+    assert rows[("25-34", "F")].predicted_high_risk == 1
+    assert rows[(None, None)].customers == 1
+    assert sum(r.customers for r in rows.values()) == 4
