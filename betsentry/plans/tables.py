@@ -4,16 +4,18 @@ Tables are Parquet tables registered in a Spark database, stored at an
 explicit location under the shared state folder, so a job rerun on a fresh
 session (whose catalog may not remember the table) replaces the same files
 instead of failing on them. Replacing a table is a plain overwrite; a keyed
-table is validated before anything is written, so a bad input leaves the
-previous table exactly as it was.
+table is written as a new version and validated before the catalog points at
+it, so a bad input leaves the previous table exactly as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betsentry.session import ensure_checkpoint_dir, state_root
+from betsentry.session import state_root
 
 DEFAULT_DATABASE = "betsentry"
 
@@ -90,23 +92,37 @@ def replace_keyed_table(
     database: str = DEFAULT_DATABASE,
     tags: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Validate the declared key, then replace the table with key and description.
-
-    The rows are materialised once (checkpointed to the shared checkpoint
-    folder) so validation and the write see the same data without computing
-    it twice. Raises :class:`KeyViolation` and writes nothing when the key is
-    NULL or repeated.
+    """Validate the declared key, then point the table at the new rows.
+
+    The rows are written once, to a new version folder beside the table's
+    earlier versions, and the key is checked on the written files. Only when
+    the key holds is the catalog table re-pointed at the new version (with
+    its description and key in the table properties); otherwise
+    :class:`KeyViolation` is raised and the previous table is left exactly as
+    it was. Nothing is computed twice and no extra copy is made.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    rows = df.checkpoint(eager=True)
-    bad = key_violations(rows, primary_keys).limit(5).collect()
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    version = f"{table_location(spark, database, name)}/version={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    staged = spark.read.parquet(version)
+    bad = key_violations(staged, primary_keys).limit(5).collect()
     if bad:
         shown = ", ".join(str(tuple(r)) for r in bad)
         raise KeyViolation(f"{database}.{name}: key {primary_keys} is NULL or repeated: {shown}")
+    target = qualified(database, name)
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{_quote(version)}'")
+        spark.sql(f"REFRESH TABLE {target}")
+    else:
+        spark.catalog.createTable(f"{database}.{name}", path=version, source="parquet")
+    spark.sql(f"COMMENT ON TABLE {target} IS '{_quote(description)}'")
     props = {"primary_keys": ",".join(primary_keys)}
     for k, v in (tags or {}).items():
         props[f"tag.{k}"] = v
-    return replace_table(rows, name, database, comment=description, properties=props)
+    listed = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in props.items())
+    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({listed})")
+    return spark.table(target)
 
 
 def table_properties(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> dict[str, str]:
