@@ -69,9 +69,11 @@ def upsert_daily(spark: SparkSession, path: str, log_typed: DataFrame, new_typed
     log = log_typed.withColumn("null_key_kind", nk)
     affected_log = log.join(groups, _null_safe(log, groups, GROUP_KEYS), "left_semi").drop("null_key_kind")
     recomputed = daily_rows(affected_log)
-    days = groups.select("date").distinct()
+    # A plain equi-join on the partition column lets Spark prune the table to
+    # the touched days; the NULL-day partition is carried along.
+    days = groups.where(F.col("date").isNotNull()).select("date").distinct()
     current = spark.read.parquet(path)
-    same_days = current.join(days, _null_safe(current, days, ["date"]), "left_semi")
+    same_days = current.join(days, "date", "left_semi").unionByName(current.where(F.col("date").isNull()))
     untouched = same_days.join(groups, _null_safe(same_days, groups, GROUP_KEYS), "left_anti")
     merged = untouched.unionByName(recomputed).checkpoint()
     (

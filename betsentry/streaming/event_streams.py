@@ -156,8 +156,10 @@ def _merge_updated_days(spark: SparkSession, updated: DataFrame, table: str, sta
         if current is None:
             merged_df = rows
         else:
-            days = rows.select("date").distinct()
-            same_days = current.join(days, current["date"].eqNullSafe(days["date"]), "left_semi")
+            # A plain equi-join on the partition column lets Spark prune the
+            # table to the touched days; the NULL-day partition is carried along.
+            days = rows.where(F.col("date").isNotNull()).select("date").distinct()
+            same_days = current.join(days, "date", "left_semi").unionByName(current.where(F.col("date").isNull()))
             cond = None
             for k in keys:
                 e = same_days[k].eqNullSafe(rows[k])
