@@ -199,3 +199,14 @@ def fan_out(rows: DataFrame, copies_col: str = "flags", chunk: int = FAN_OUT_CHU
 def gold_daily_activity(typed: DataFrame, corrected: bool = False, exact: bool = False) -> DataFrame:
     """The daily activity table; ``corrected`` gives one row per customer-day."""
     return finish_daily(daily_partials(typed), corrected=corrected, exact=exact)
+
+
+def touched_days(rows: DataFrame) -> Column:
+    """Partition filter for the days ``rows`` fall on (and the NULL day).
+
+    The distinct days of one batch are few (bounded by the calendar), so they
+    are listed and given to the scan as a partition filter: only the touched
+    day partitions of the table are read and rewritten.
+    """
+    days = [r["date"] for r in rows.where(F.col("date").isNotNull()).select("date").distinct().collect()]
+    return F.col("date").isin(days) | F.col("date").isNull()

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betsentry.operators.daily import DAILY_COLUMNS, daily_partials, finish_daily
+from betsentry.operators.daily import DAILY_COLUMNS, daily_partials, finish_daily, touched_days
 from betsentry.operators.features import customer_features
 from betsentry.sources.event_log import ACTIVITY_KINDS, KINDS, REGISTER
 from betsentry.session import ensure_checkpoint_dir
@@ -69,11 +69,8 @@ def upsert_daily(spark: SparkSession, path: str, log_typed: DataFrame, new_typed
     log = log_typed.withColumn("null_key_kind", nk)
     affected_log = log.join(groups, _null_safe(log, groups, GROUP_KEYS), "left_semi").drop("null_key_kind")
     recomputed = daily_rows(affected_log)
-    # A plain equi-join on the partition column lets Spark prune the table to
-    # the touched days; the NULL-day partition is carried along.
-    days = groups.where(F.col("date").isNotNull()).select("date").distinct()
     current = spark.read.parquet(path)
-    same_days = current.join(days, "date", "left_semi").unionByName(current.where(F.col("date").isNull()))
+    same_days = current.where(touched_days(groups))
     untouched = same_days.join(groups, _null_safe(same_days, groups, GROUP_KEYS), "left_anti")
     merged = untouched.unionByName(recomputed).checkpoint()
     (

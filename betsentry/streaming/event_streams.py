@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 
 from betsentry.operators import routing
 from betsentry.functions.columns import iso_day
-from betsentry.operators.daily import DAILY_COLUMNS, daily_partials, finish_daily
+from betsentry.operators.daily import DAILY_COLUMNS, daily_partials, finish_daily, touched_days
 from betsentry.operators.quality import LATE_AFTER_HOURS, is_late
 from betsentry.plans import ingest
 from betsentry.sources.event_log import FLAG, typed_events
@@ -156,10 +156,7 @@ def _merge_updated_days(spark: SparkSession, updated: DataFrame, table: str, sta
         if current is None:
             merged_df = rows
         else:
-            # A plain equi-join on the partition column lets Spark prune the
-            # table to the touched days; the NULL-day partition is carried along.
-            days = rows.where(F.col("date").isNotNull()).select("date").distinct()
-            same_days = current.join(days, "date", "left_semi").unionByName(current.where(F.col("date").isNull()))
+            same_days = current.where(touched_days(rows))
             cond = None
             for k in keys:
                 e = same_days[k].eqNullSafe(rows[k])
