@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betsentry.llm import exact_dedup, mixing, packing
+from betsentry.llm import exact_dedup, language_id, mixing, near_dedup, packing
 from betsentry.llm.common import saved
 from betsentry.session import read_table
 
@@ -51,3 +51,20 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), ranks, keep_ids=False)
     return packing.pack_pieces(pieces)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of 3-word shingles and the group of documents at least 85 % similar to a member."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def held_out() -> Column:
+    """Whether a document is kept out of training: a quarter of all, by the CRC-32 of its doc_id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 4 == 2
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language of its whole text, by models that learn from the documents not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    models = language_id.train(docs.where(~held_out()))
+    return language_id.identify(docs, models, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
