@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betsentry.llm import exact_dedup, language_id, mixing, near_dedup, packing
+from betsentry.llm import exact_dedup, html_text, language_id, mixing, near_dedup, packing
 from betsentry.llm.common import saved
 from betsentry.session import read_table
 
@@ -68,3 +68,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     models = language_id.train(docs.where(~held_out()))
     return language_id.identify(docs, models, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: the text of its article, without the site's template."""
+    texts = html_text.extract_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
