@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from betsentry.llm.common import filter_bit, filter_word, membership_filter, saved
 from betsentry.llm.shingles import mixed, shingle_sets, text_slices
 
-#: Bands and coordinates per band: a pair with similarity 0.85 shares no band
-#: with probability (1 - 0.85**8)**44 = 8e-7, one with 0.5 shares one in 6 cases of 7 not.
-BANDS, BAND_ROWS = 44, 8
+#: Sketch coordinates per band. Half as similar sets share a band of eight once in 250 bands.
+BAND_ROWS = 8
+
+#: The chance at which a pair just similar enough may share no band.
+MISSED = 1e-6
 
 #: Stands for a missing doc_id while rows are joined.
 NO_ID = -(2**63)
@@ -49,15 +52,20 @@ def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     return sketches.reshape(-1, size)
 
 
-def sketched(docs: DataFrame, words: int) -> DataFrame:
+def band_count(percent: int) -> int:
+    """Bands with which a pair of this similarity shares none with a chance of ``MISSED`` at most."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND_ROWS))
+
+
+def sketched(docs: DataFrame, words: int, bands: int) -> DataFrame:
     """Per document: set size, a 128-bit identity of the set, and one key per band."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = shingle_sets(data, offsets, words)
-                coordinates = similarity_sketches(sets, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
-                keys = np.zeros(coordinates.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
+                coordinates = similarity_sketches(sets, bands * BAND_ROWS).reshape(-1, bands, BAND_ROWS)
+                keys = np.zeros(coordinates.shape[:2], np.uint64) + np.arange(bands, dtype=np.uint64)
                 for k in range(BAND_ROWS):
                     keys = mixed(keys + coordinates[:, :, k])
                 yield pa.RecordBatch.from_arrays(
@@ -65,7 +73,7 @@ def sketched(docs: DataFrame, words: int) -> DataFrame:
                         rows.column("doc_id"),
                         pa.array([len(x) for x in sets], pa.int64()),
                         *(pa.array(_identity(sets, salt)) for salt in (1, 2)),
-                        pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()),
+                        pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.view(np.int64).ravel()),
                     ],
                     ["doc_id", "n_shingles", "set_a", "set_b", "keys"],
                 )
@@ -145,7 +153,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     group; rows without a doc_id give none) and kept (doc_id = component_id; of
     repeated rows all are). A row without a doc_id stays only if its group has none.
     """
-    rows = saved(sketched(docs, words).withColumn("row", F.monotonically_increasing_id()))
+    rows = saved(sketched(docs, words, band_count(percent)).withColumn("row", F.monotonically_increasing_id()))
     classes = saved(
         rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"), F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("id"))
     )

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betsentry.llm import exact_dedup, html_text, language_id, mixing, near_dedup, packing
+from betsentry.llm import chat, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, packing, quality, vector_search
 from betsentry.llm.common import saved
 from betsentry.session import read_table
 
@@ -74,3 +74,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page: the text of its article, without the site's template."""
     texts = html_text.extract_text(read_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector by vec_id: the five others with the highest inner product."""
+    return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dialogue and participant: the dialogue as that participant's training text, with the spans to learn."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document and license: a notice of that license in the text."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is good, by its text, its source and the source's section in its language."""
+    return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), "source", "lang")

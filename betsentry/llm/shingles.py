@@ -16,6 +16,8 @@ _LETTER = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 _LETTER[65:91] = _LETTER[97:123]  # A-Z count as a-z
 _SOLID = np.ones(256, bool)
 _SOLID[[9, 10, 11, 12, 13, 32]] = False
+#: Bytes that make up words when punctuation counts as space.
+ALPHANUMERIC = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 _PLACES = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,9 +40,9 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordB
         at = upto
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word (run of characters other than ASCII white space), and where each text's words start."""
-    solid = _SOLID[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _SOLID) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word (by default a run of characters other than ASCII white space), and where each text's words start."""
+    solid = letters[data]
     places = np.flatnonzero(solid)
     if not len(places):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -56,12 +58,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mixed(words + lengths.astype(np.uint64)), np.searchsorted(places[firsts], offsets)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
-    """Per text: the sorted distinct hashes of its shingles of ``words`` words.
-
-    A text with fewer words has one shingle, its whole sequence; one without words has none.
-    """
-    hashes, starts = word_hashes(data, offsets)
+def shingle_hashes(hashes: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+    """Per word: a hash of it and the ``words`` - 1 that follow in its text, as far as there are any."""
     last = starts[1:].repeat(np.diff(starts))
     padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
     place = np.arange(len(hashes))
@@ -69,6 +67,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     for k in range(words):
         here = np.where(place + k < last, padded[k : k + len(hashes)], np.uint64(0))
         combined = mixed(combined + here + np.uint64(k + 1))
+    return combined
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
+    """Per text: the sorted distinct hashes of its shingles of ``words`` words.
+
+    A text with fewer words has one shingle, its whole sequence; one without words has none.
+    """
+    hashes, starts = word_hashes(data, offsets)
+    combined = shingle_hashes(hashes, starts, words)
     sets = []
     for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
         sets.append(np.unique(combined[a : max(b - words + 1, a + 1)]) if b > a else combined[:0])
