@@ -19,6 +19,9 @@ BAND_ROWS = 8
 #: The chance at which a pair just similar enough may share no band.
 MISSED = 1e-6
 
+#: Sets on either side that one task compares.
+BLOCK = 1024
+
 #: Stands for a missing doc_id while rows are joined.
 NO_ID = -(2**63)
 
@@ -139,72 +142,100 @@ def components(links: DataFrame) -> DataFrame:
         edges = after
 
 
+def links_past_hubs(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join further components, among the nodes that met the same hub.
+
+    ``around`` has hub, node and component, each hub among its own nodes. Nodes outside the hub's component are compared
+    with all others of that hub, in blocks of ``BLOCK`` on either side. Pairs are counted
+    inside the tasks and never become rows; of the links of a node, one per component it reaches is returned.
+    """
+    home = saved(around.where("hub = node").select("hub", F.col("component").alias("home")))
+    marked = saved(around.join(home, "hub").withColumn("asks", F.col("component") != F.col("home")).drop("home"))
+    sizes = saved(marked.groupBy("hub").agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).where("asking > 0"))
+    full = marked.join(sizes, "hub").join(sets, "node").withColumn("part", F.xxhash64("node"))
+    side = lambda count: F.ceil(F.col(count) / BLOCK)
+    every = lambda count: F.explode(F.sequence(F.lit(1).cast("long"), side(count)))
+    columns = ["hub", "node", "component", "hashes"]
+    members = full.select(*columns, F.lit(False).alias("asks"), (F.pmod("part", side("all")) + 1).alias("x"), every("asking").alias("y"))
+    asking = full.where("asks").select(*columns, "asks", every("all").alias("x"), (F.pmod("part", side("asking")) + 1).alias("y"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        asks = group.column("asks").to_numpy().astype(bool)
+        nodes, reached = group.column("node").to_numpy(), group.column("component").to_numpy()
+        own = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("hashes")]
+        there = np.flatnonzero(~asks)
+        out = []
+        if len(there):
+            lengths = np.array([len(own[i]) for i in there])
+            known, places = np.unique(np.concatenate([own[i] for i in there]), return_inverse=True)
+            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+            for i in np.flatnonzero(asks).tolist():
+                at = np.minimum(np.searchsorted(known, own[i]), len(known) - 1)
+                shared = np.zeros(len(known), np.int64)
+                shared[at[known[at] == own[i]]] = 1
+                common = np.add.reduceat(shared[places], starts)
+                alike = (100 * common >= percent * (len(own[i]) + lengths - common)) & (reached[there] != reached[i])
+                found = there[alike]
+                out += [(nodes[i], nodes[j]) for j in found[np.unique(reached[found], return_index=True)[1]]]
+        a, b = zip(*out) if out else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return members.unionAll(asking).groupBy("hub", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Connected groups of documents whose shingle sets are similar, for whole texts.
 
     ``docs`` has doc_id and text; other columns are ignored. Two documents are
     linked when 100 * intersection >= ``percent`` * union of their sets of
     ``words``-word shingles (A-Z lower-cased). Texts without words are linked
-    with nothing. Equal sets are merged first. Every set then meets, in each of its
-    bands, the band's smallest member; what stays apart from its band's other
-    members is compared with all of them. So copies never expand into all pairs.
+    with nothing. Equal sets are merged first. In each of its bands every set
+    then meets one hub, the band's smallest member. Two similar sets meet a common hub; if they
+    are not linked through it, they are compared with all that met it.
 
     Returns per row: doc_id, n_shingles, component_id (the smallest doc_id of the
     group; rows without a doc_id give none) and kept (doc_id = component_id; of
     repeated rows all are). A row without a doc_id stays only if its group has none.
     """
     rows = saved(sketched(docs, words, band_count(percent)).withColumn("row", F.monotonically_increasing_id()))
+    id_or_none = F.coalesce("doc_id", F.lit(NO_ID))
     classes = saved(
-        rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"), F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("id"))
+        rows.where("n_shingles > 0")
+        .groupBy("set_a", "set_b")
+        .agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"), F.min(id_or_none).alias("id"))
     )
     members = saved(rows.join(classes, ["set_a", "set_b"], "left").select("row", "doc_id", "n_shingles", "node", "keys"))
     keyed = members.where("row = node").select("node", F.explode("keys").alias("h"))
     buckets = saved(keyed.groupBy("h").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1").select("h", "hub"))
     passing = F.getbit("filter_bits", filter_bit("h")) == 1
-    in_buckets = (
-        keyed.withColumn("filter_word", filter_word("h"))
-        .join(F.broadcast(membership_filter(buckets)), "filter_word")
-        .where(passing)
-        .select("h", "node")
-    )
-    met = saved(in_buckets.join(buckets, "h"))
-    pairs = saved(met.where("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    in_buckets = keyed.withColumn("filter_word", filter_word("h")).join(F.broadcast(membership_filter(buckets)), "filter_word").where(passing)
+    met = in_buckets.select("h", "node").join(buckets, "h").where("hub != node")
+    pairs = saved(met.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
 
     compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = saved(compared.join(classes, "node").select("node", "set_a", "set_b", "id"))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col("text").cast("string").alias("text"))
-    chosen = wanted.select(F.xxhash64("id").alias("h"))
     near_texts = (
-        texts.withColumn("h", F.xxhash64("id"))
+        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col("text").cast("string").alias("text"))
+        .withColumn("h", F.xxhash64("id"))
         .withColumn("filter_word", filter_word("h"))
-        .join(F.broadcast(membership_filter(chosen)), "filter_word")
+        .join(F.broadcast(membership_filter(wanted.select(F.xxhash64("id").alias("h")))), "filter_word")
         .where(passing)
     )
-    sets = saved(
-        with_sets(near_texts, words).join(wanted.drop("id"), ["set_a", "set_b"]).select("node", "hashes").dropDuplicates(["node"])
-    )
+    found = with_sets(near_texts, words).join(wanted.drop("id"), ["set_a", "set_b"])
+    sets = saved(found.select("node", "hashes").dropDuplicates(["node"]))
 
     links = saved(confirmed(pairs, sets, percent))
     groups = components(links)
+    hubs = pairs.select(F.col("a").alias("hub"), F.col("a").alias("node")).distinct()
+    around = pairs.toDF("hub", "node").unionAll(hubs).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = components(links.unionAll(saved(links_past_hubs(saved(around), sets, percent))))
 
-    placed = saved(
-        met.join(groups, "node", "left").select("h", "node", F.coalesce("component", "node").alias("component"))
-    )
-    split = saved(placed.groupBy("h").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("h"))
-    open_ = saved(placed.join(split, "h"))
-    rest = (
-        open_.alias("x").join(open_.alias("y"), "h").where("x.component < y.component").select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    )
-    untried = saved(rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    links = links.unionAll(saved(confirmed(untried, sets, percent)))
-    groups = components(links)
-
-    ids = saved(
-        classes.join(groups, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
-    )
+    ids = saved(classes.join(groups, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component")))
     least = saved(ids.groupBy("component").agg(F.min("least_id").alias("component_id")))
-    named = saved(ids.join(least, "component").select("node", "component_id"))
+    named = saved(ids.join(least, "component").select(F.col("node").alias("key"), "component_id"))
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return members.select("doc_id", "n_shingles", F.coalesce("node", -F.col("row") - 1).alias("key"), "node").join(
-        named.withColumnRenamed("node", "key"), "key", "left"
-    ).select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    # Rows without words belong to no class; keys of their own keep them from meeting in one task.
+    keys = members.select("doc_id", "n_shingles", "node", F.coalesce("node", -F.col("row") - 1).alias("key"))
+    return keys.join(named, "key", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    )
