@@ -41,7 +41,7 @@ def decimal_text_cents(text: Column) -> Column:
     digits. Parsing the text directly (not through a float) rounds half up
     exactly.
     """
-    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("decimal(38,10)").try_cast(MONEY))
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("decimal(38,2)"))
 
 
 def integer_text(text: Column) -> Column:

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betsentry.model.store import load_model
+from betsentry.model.store import SavedModel
 from betsentry.operators import daily, features, quality, reports, routing
 from betsentry.plans import incremental, ingest, refresh, risk_model, workflow
 from betsentry.plans.tables import DEFAULT_DATABASE, replace_keyed_table, replace_table
 from betsentry.session import fresh_dir, read_table
 from betsentry.sources import landed
-from betsentry.sources.event_log import EVENT_COLUMNS, typed_events
+from betsentry.sources.event_log import EVENT_COLUMNS, REGISTER, typed_events
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +257,12 @@ def trained_classifier(
     return risk_model.train_classifier(spark, features_df, risk_model.default_lookup(database))
 
 
+def saved_model(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> SavedModel:
+    """The model that scoring uses: the best of a finished search, else one with untuned settings."""
+    features_df = feature_table(spark, data_dir, database)
+    return risk_model.saved_model(spark, features_df, risk_model.default_lookup(database))
+
+
 def tuning_trials(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Runs (or reuses) the search and writes its trials table."""
     trained = trained_classifier(spark, data_dir, database)
@@ -291,8 +297,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, database: str = DE
 
 def batch_scores(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Scores every feature-table customer with the saved model, from keys alone."""
-    trained = trained_classifier(spark, data_dir, database)
-    model = load_model(spark, trained.model_path)
+    model = saved_model(spark, data_dir, database)
     keys = spark.table(model.lookup.table_name).select("customer_id")
     return risk_model.batch_scores(keys, model)
 
@@ -313,8 +318,7 @@ def score_request_features(spark: SparkSession, data_dir: str, database: str = D
 
 
 def score_requested_customers(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    trained = trained_classifier(spark, data_dir, database)
-    model = load_model(spark, trained.model_path)
+    model = saved_model(spark, data_dir, database)
     return risk_model.score_requests(score_requests_table(spark, data_dir), model)
 
 
@@ -377,8 +381,12 @@ def build_customer_feature_table(spark: SparkSession, data_dir: str, database: s
     Raises :class:`betsentry.plans.tables.KeyViolation`, writing nothing, when
     a customer id is NULL or repeated (for example after a repeated registration).
     """
-    rows = features.customer_features(typed(spark, data_dir))
-    return replace_keyed_table(rows, "customer_features", ["customer_id"], features.DESCRIPTION, database)
+    log = typed(spark, data_dir)
+    # The table has one row per registration, so the registrations decide the key.
+    registered = log.where(F.col("event_type") == REGISTER).select("customer_id")
+    return replace_keyed_table(
+        features.customer_features(log), "customer_features", ["customer_id"], features.DESCRIPTION, database, keys=registered
+    )
 
 
 def _log_with_landed(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:

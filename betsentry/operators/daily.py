@@ -87,17 +87,15 @@ def daily_flag_markers(typed: DataFrame) -> DataFrame:
     )
 
 
-def daily_partials(typed: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def daily_partials(typed: DataFrame) -> DataFrame:
     """Mergeable per-group partial aggregates of the activity rows.
 
     Group key: ``customer_id``, ``date`` and ``null_key_kind`` (the kind, only
     when a key is NULL). Sums and extremes are exact cents, so partials of
     disjoint row sets combine by sum, min and max; streaming and incremental
-    jobs rely on that. ``extra_keys`` are further grouping columns (a
-    streaming job adds its watermark column).
+    jobs rely on that.
     """
     acts = typed.where(F.col("event_type").isin(*ACTIVITY_KINDS)).select(
-        *extra_keys,
         "customer_id",
         "date",
         "kind",

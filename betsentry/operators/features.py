@@ -299,15 +299,16 @@ def first_flag_cuts(typed: DataFrame) -> DataFrame:
 def point_in_time_features(typed: DataFrame) -> DataFrame:
     """Corrected features where a flagged customer's history stops before the flag.
 
-    Each customer is cut off as ``customer_features_as_of`` would cut them at
-    the day before their earliest dated flag; customers never flagged on a
-    valid day keep all their dated rows. Rows with a NULL day never count, and
-    a customer whose registration falls after their cut has no row.
+    Each customer's activity is cut off at the day before their earliest dated
+    flag; customers never flagged on a valid day keep all their dated rows.
+    Activity with a NULL day never counts. Every registered customer has a row,
+    whenever they registered.
     """
+    registered = F.col("event_type") == REGISTER
     kept = (
-        typed.where(F.col("date").isNotNull())
+        typed.where(F.col("customer_id").isNotNull() & (registered | F.col("date").isNotNull()))
         .join(first_flag_cuts(typed), "customer_id", "left")
-        .where(F.col("cut_date").isNull() | (F.col("date") <= F.col("cut_date")))
+        .where(registered | F.col("cut_date").isNull() | (F.col("date") <= F.col("cut_date")))
         .drop("cut_date")
     )
     return customer_features(kept, corrected=True)
@@ -375,7 +376,7 @@ def rolling_deposit_velocity(typed: DataFrame, days: int = 7) -> DataFrame:
     return rolled.groupBy("customer_id").agg(
         F.max("n").cast("bigint").alias("max_deposits_in_span"),
         F.max("amount").cast("double").alias("max_deposited_in_span"),
-        F.max_by("date", F.struct("n", "amount")).alias("span_end_date"),
+        F.max_by("date", F.struct("n", "amount", "date")).alias("span_end_date"),
     )
 
 

@@ -170,6 +170,29 @@ def train_classifier(
                              result.best_path)
 
 
+def saved_model(spark: SparkSession, features: DataFrame, lookup: FeatureLookup, store: str | None = None) -> SavedModel:
+    """The stored model for these training rows, loaded as scoring does.
+
+    A finished search's best model is taken; without one, the model with the
+    untuned settings is, which is fit and saved the first time. Scoring so never waits for a search.
+    ``store`` is as in :func:`train_classifier`.
+    """
+    training = _materialised(training_set(features, lookup))
+    if store is None:
+        store = f"{state_root(spark)}/betsentry/models/{_fingerprint(training, TRIALS, SEARCH_SEED)}"
+    try:
+        return load_model(spark, spark.read.parquet(f"{store}/best").first()["model_path"])
+    except AnalysisException:
+        pass
+    untuned = f"{store}/untuned"
+    try:
+        return load_model(spark, untuned)
+    except AnalysisException:
+        sp = three_way(training)
+        fitted = fit_with_early_stopping(sp.train, sp.validation, MODEL_FEATURES, UNTUNED)
+        return load_model(spark, save_model(spark, SavedModel(fitted, lookup), untuned))
+
+
 def holdout_evaluation(training: DataFrame, model: SavedModel) -> DataFrame:
     """Test rows, positives, positive rate, and the model's average precision on them."""
     test = three_way(training).test

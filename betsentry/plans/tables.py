@@ -84,6 +84,13 @@ def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _require_key(rows: DataFrame, primary_keys: list[str], table: str) -> None:
+    bad = key_violations(rows, primary_keys).limit(5).collect()
+    if bad:
+        shown = ", ".join(str(tuple(r)) for r in bad)
+        raise KeyViolation(f"{table}: key {primary_keys} is NULL or repeated: {shown}")
+
+
 def replace_keyed_table(
     df: DataFrame,
     name: str,
@@ -91,6 +98,7 @@ def replace_keyed_table(
     description: str,
     database: str = DEFAULT_DATABASE,
     tags: dict[str, str] | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Validate the declared key, then point the table at the new rows.
 
@@ -100,16 +108,19 @@ def replace_keyed_table(
     its description and key in the table properties); otherwise
     :class:`KeyViolation` is raised and the previous table is left exactly as
     it was. Nothing is computed twice and no extra copy is made.
+
+    Pass ``keys`` when cheaper rows decide the key (one for each row of ``df``):
+    they are checked first, and a bad key then leaves nothing written.
     """
     spark = df.sparkSession
+    if keys is not None:
+        _require_key(keys, primary_keys, f"{database}.{name}")
     ensure_database(spark, database)
     version = f"{table_location(spark, database, name)}/version={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
     staged = spark.read.parquet(version)
-    bad = key_violations(staged, primary_keys).limit(5).collect()
-    if bad:
-        shown = ", ".join(str(tuple(r)) for r in bad)
-        raise KeyViolation(f"{database}.{name}: key {primary_keys} is NULL or repeated: {shown}")
+    if keys is None:
+        _require_key(staged, primary_keys, f"{database}.{name}")
     target = qualified(database, name)
     if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {target} SET LOCATION '{_quote(version)}'")

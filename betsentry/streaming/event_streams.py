@@ -196,9 +196,8 @@ def daily_activity_with_lateness_stream(
 ) -> StreamingQuery:
     """Daily table of rows landing at most ``late_after_hours`` after their day; late rows apart.
 
-    Lateness depends only on a row's own day and landing time. On-time rows
-    feed a streaming aggregation with a watermark on the day, which lets
-    Spark drop the state of days that can no longer receive on-time rows.
+    Lateness depends only on a row's own day and landing time. There is no
+    watermark: one row dated in the future would make Spark drop on-time rows of the days before.
     """
     ensure_checkpoint_dir(spark)
     raw = read_stream(spark, source, schema, max_files)
@@ -213,9 +212,7 @@ def daily_activity_with_lateness_stream(
 
     q1 = _run(late.writeStream.foreachBatch(each_late), f"{checkpoint}/late", available_now)
 
-    on_time = marked.where(~F.col("_late")).withColumn("day_start", F.col("date").cast("timestamp"))
-    hold = f"{late_after_hours + 24} hours"
-    partials = daily_partials(on_time.withWatermark("day_start", hold), ("day_start",)).drop("day_start")
+    partials = daily_partials(marked.where(~F.col("_late")))
 
     def each(updated: DataFrame, batch_id: int) -> None:
         _merge_updated_days(spark, updated, table, f"{checkpoint}/_staging", batch_id)
