@@ -103,7 +103,6 @@ class LanguageModels:
         sizes = np.diff(starts)
         sums = np.zeros((len(sizes), len(self.languages)))
         if len(letters) and self.languages:
-            owner = np.repeat(np.arange(len(sizes)), sizes)
             hashes = gram_hashes(letters, starts)
             left = np.arange(len(letters))
             total = np.zeros((len(letters), len(self.languages)), np.float32)
@@ -117,7 +116,6 @@ class LanguageModels:
             total[left] += self.floor
             filled = sizes > 0
             sums[filled] = np.add.reduceat(total, starts[:-1][filled], axis=0, dtype=np.float64)
-            del owner
         return -sums / np.maximum(sizes, 1)[:, None], sizes
 
 
@@ -154,6 +152,8 @@ def kneser_ney(counts: pd.DataFrame) -> LanguageModels:
     The longest n-grams use their counts, shorter ones the number of different
     characters seen before them.
     """
+    if counts.empty:
+        return LanguageModels((), (), (), 0.0)
     places = [f"c{k}" for k in range(ORDER)]
     languages = tuple(sorted(counts["lang"].unique()))
     levels: list[dict[str, pd.Series]] = [{} for _ in range(ORDER)]
@@ -163,11 +163,11 @@ def kneser_ney(counts: pd.DataFrame) -> LanguageModels:
         for n in range(ORDER - 1, 0, -1):
             own = own.groupby(level=list(range(1, n + 1))).size().astype(float)
             levels[n - 1][lang] = own
-    vocabulary = max(2, len(set().union(*(levels[0][lang].index for lang in languages)))) if languages else 2
+    vocabulary = max(2, len(set().union(*(levels[0][lang].index for lang in languages))))
     grams, backoff = [], []
     lower: dict[str, pd.Series] = {}
     for n in range(1, ORDER + 1):
-        every = pd.MultiIndex.from_frame(pd.concat([levels[n - 1][lang].index.to_frame(index=False).set_axis(places[:n], axis=1) for lang in languages]).drop_duplicates()) if languages else pd.MultiIndex.from_arrays([[]] * n)
+        every = pd.MultiIndex.from_frame(pd.concat([levels[n - 1][lang].index.to_frame(index=False).set_axis(places[:n], axis=1) for lang in languages]).drop_duplicates())
         table, weights = np.empty((len(every), len(languages)), np.float32), {}
         for column, lang in enumerate(languages):
             own = levels[n - 1][lang]
@@ -192,7 +192,7 @@ def kneser_ney(counts: pd.DataFrame) -> LanguageModels:
             lower[lang] = pd.Series(p, index=every)
         grams.append(_sorted(every, table))
         if n > 1:
-            contexts = weights[languages[0]].index if languages else every
+            contexts = weights[languages[0]].index
             for lang in languages[1:]:
                 contexts = contexts.union(weights[lang].index)
             values = np.array([np.log(weights[lang].reindex(contexts).fillna(1)) for lang in languages], np.float32).T
