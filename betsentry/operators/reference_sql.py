@@ -557,7 +557,7 @@ _PIT_TYPED = f"""
 typed AS (
   SELECT t.* FROM ({_TYPED_SELECT}
   ) AS t LEFT JOIN ({_CUTS}) AS c ON t.customer_id = c.customer_id
-  WHERE t.date IS NOT NULL AND (c.cut_date IS NULL OR t.date <= c.cut_date)
+  WHERE t.event_type = 'register' OR (t.date IS NOT NULL AND (c.cut_date IS NULL OR t.date <= c.cut_date))
 )"""
 
 POINT_IN_TIME_TRAINING_SET = f"""WITH {_CORRECTED_JOINED.replace(TYPED_EVENTS, _PIT_TYPED, 1)},
