@@ -134,6 +134,14 @@ def daily_partials(typed: DataFrame) -> DataFrame:
     )
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial aggregates of disjoint rows into one row per group."""
+    keys = ["customer_id", "date", "null_key_kind"]
+    how = {"min_wager": F.min, "max_wager": F.max}
+    measures = [f for f in partials.schema if f.name not in keys]
+    return partials.groupBy(*keys).agg(*(how.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in measures))
+
+
 def finish_daily(
     partials: DataFrame, corrected: bool, exact: bool = False, keep_group_key: bool = False
 ) -> DataFrame:
@@ -172,26 +180,16 @@ def finish_daily(
     return fan_out(out).select(*DAILY_COLUMNS, *(["null_key_kind"] if keep_group_key else []))
 
 
-# A group repeated more often than this is expanded in chunks spread over tasks.
-FAN_OUT_CHUNK = 100_000
-
-
-def fan_out(rows: DataFrame, copies_col: str = "flags", chunk: int = FAN_OUT_CHUNK) -> DataFrame:
+def fan_out(rows: DataFrame, copies_col: str = "flags", chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``greatest(copies, 1)`` times, as the flag join does.
 
-    Ordinary rows expand in place. A row to be repeated more than ``chunk``
-    times (a customer-day with a huge number of flag rows) is first split
-    into chunks that are shuffled apart, so no single task writes all its
-    copies.
+    Copies are made in chunks, so a customer-day with a huge number of flags
+    never needs an array of that length.
     """
     n = F.greatest(F.col(copies_col), F.lit(1))
-    small = rows.where(n <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1), n)))
-    big = rows.where(n > chunk)
-    starts = F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))
-    chunks = big.withColumn("_chunk", F.explode(starts)).repartition("_chunk", "customer_id", "date")
+    chunks = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
     size = F.least(F.lit(chunk), n - F.col("_chunk") * chunk)
-    spread = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop("_chunk")
-    return small.unionByName(spread)
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop("_chunk", "_copy")
 
 
 def gold_daily_activity(typed: DataFrame, corrected: bool = False, exact: bool = False) -> DataFrame:

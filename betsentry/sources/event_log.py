@@ -55,11 +55,6 @@ SPORTS = "sports betting"
 WIN = "win"
 
 
-def read_event_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read an event log stored as Parquet (14 fields plus file columns)."""
-    return spark.read.parquet(path)
-
-
 def read_event_csv(
     spark: SparkSession, path: str, header: bool = False, mode: str = "PERMISSIVE"
 ) -> DataFrame:

@@ -8,12 +8,10 @@ only that partition: a batch replayed after a failure replaces its own
 output instead of adding to it.
 
 * :func:`route_silver_stream` fans each micro-batch out to the five typed tables.
-* :func:`daily_activity_stream` keeps the corrected daily table with a
-  streaming aggregation (state in the checkpoint) and merges each batch's
-  updated customer-days into a day-partitioned table.
+* :func:`daily_activity_stream` aggregates each batch by customer and day and
+  merges the result into a day-partitioned table, which is the only state.
 * :func:`daily_activity_with_lateness_stream` does the same for rows that
-  arrive on time and diverts late rows to their own table; a watermark on
-  the event day lets the aggregation drop the state of closed days.
+  arrive on time and diverts late rows to their own table.
 * :func:`first_flag_alert_stream` alerts once per customer.
 * :func:`landed_files_stream` ingests landed files exactly once.
 * :func:`score_request_stream` answers score requests with a saved model.
@@ -31,11 +29,10 @@ from pyspark.sql.utils import AnalysisException
 
 from betsentry.operators import routing
 from betsentry.functions.columns import iso_day
-from betsentry.operators.daily import DAILY_COLUMNS, daily_partials, finish_daily, touched_days
+from betsentry.operators.daily import daily_partials, finish_daily, merge_partials, touched_days
 from betsentry.operators.quality import LATE_AFTER_HOURS, is_late
 from betsentry.plans import ingest
 from betsentry.sources.event_log import FLAG, typed_events
-from betsentry.session import ensure_checkpoint_dir
 
 BATCH_COL = "stream_batch"
 
@@ -59,7 +56,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, empty_schema: StructType | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, empty_schema: StructType | str | None = None) -> DataFrame:
     """All batch partitions of a stream sink, without the batch column."""
     try:
         return spark.read.parquet(path).drop(BATCH_COL)
@@ -69,26 +66,10 @@ def read_batches(spark: SparkSession, path: str, empty_schema: StructType | None
         return spark.createDataFrame([], empty_schema)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query; ``state_partitions`` fixes the partitions of its state on first start.
-
-    A streaming aggregation keeps as many state partitions as shuffle
-    partitions were configured when it first started (later restarts reuse
-    the number stored in the checkpoint), so the setting is applied only
-    while the query starts.
-    """
+def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    if state_partitions is None:
-        return writer.start()
-    spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
+    return writer.start()
 
 
 def _finish(q: StreamingQuery, available_now: bool) -> StreamingQuery:
@@ -135,92 +116,73 @@ def read_silver(spark: SparkSession, paths: SilverPaths, kind: str) -> DataFrame
 
 # Daily activity -------------------------------------------------------------------
 
-def _merge_updated_days(spark: SparkSession, updated: DataFrame, table: str, staging: str, batch_id: int) -> None:
-    """Replace the updated customer-days in the day-partitioned daily table.
+def _merge_into_days(spark: SparkSession, typed: DataFrame, table: str, staging: str, batch_id: int) -> None:
+    """Add a batch of typed events to the day-partitioned table of daily partial aggregates.
 
-    The new contents of every touched day are first written completely to a
-    staging folder for this batch; a replayed batch reuses a finished staging
-    copy, so an overwrite interrupted half way is simply redone.
+    The new contents of every touched day are first written completely to the
+    staging folder, under the batch's number; a replayed batch reuses its finished
+    copy, so an overwrite interrupted half way is redone and no row counts twice.
+    A batch starts only after the one before is done, so each replaces the staged copy of the last.
     """
-    stage = f"{staging}/batch={batch_id}"
     try:
-        spark.read.text(f"{stage}/_SUCCESS")
-        merged = spark.read.parquet(stage)
+        spark.read.text(f"{staging}/_SUCCESS")
+        staged = spark.read.parquet(staging).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+        finished = not staged.isEmpty()
     except AnalysisException:
-        rows = finish_daily(updated, corrected=True, keep_group_key=True)
-        keys = ["customer_id", "date", "null_key_kind"]
+        finished = False
+    if not finished:
+        added = daily_partials(typed).persist()
         try:
-            current = spark.read.parquet(table)
-        except AnalysisException:
-            current = None
-        if current is None:
-            merged_df = rows
-        else:
-            same_days = current.where(touched_days(rows))
-            cond = None
-            for k in keys:
-                e = same_days[k].eqNullSafe(rows[k])
-                cond = e if cond is None else cond & e
-            untouched = same_days.join(rows, cond, "left_anti")
-            merged_df = untouched.unionByName(rows)
-        merged_df.write.mode("overwrite").parquet(stage)
-        merged = spark.read.parquet(stage)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
+            try:
+                current = spark.read.schema(added.schema).parquet(table).where(touched_days(added))
+                merged = merge_partials(current.unionByName(added))
+            except AnalysisException:
+                merged = added
+            merged.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(staging)
+        finally:
+            added.unpersist()
+        staged = spark.read.parquet(staging).drop(BATCH_COL)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
 
 
 def daily_activity_stream(
     spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = None, state_partitions: int | None = None,
+    available_now: bool = True, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the corrected daily table from arriving events; no row is dropped as late."""
-    ensure_checkpoint_dir(spark)
-    typed = typed_events(read_stream(spark, source, schema, max_files))
-    partials = daily_partials(typed)
+    """Maintain the daily table from arriving events; no row is dropped as late.
 
-    def each(updated: DataFrame, batch_id: int) -> None:
-        _merge_updated_days(spark, updated, table, f"{checkpoint}/_staging", batch_id)
+    :func:`read_daily` gives the table's rows as the corrected daily activity.
+    """
 
-    q = _run(partials.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/query", available_now,
-             state_partitions)
-    return _finish(q, available_now)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _merge_into_days(spark, typed_events(batch), table, f"{checkpoint}/staging", batch_id)
+
+    stream = read_stream(spark, source, schema, max_files)
+    return _finish(_run(stream.writeStream.foreachBatch(each), f"{checkpoint}/query", available_now), available_now)
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*DAILY_COLUMNS)
+    """Corrected daily activity from a table kept by the streams above and below; needs no shuffle."""
+    return finish_daily(spark.read.parquet(table), corrected=True)
 
 
 def daily_activity_with_lateness_stream(
     spark: SparkSession, source: str, schema: StructType, table: str, late_table: str, checkpoint: str,
     available_now: bool = True, max_files: int | None = None, late_after_hours: int = LATE_AFTER_HOURS,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Daily table of rows landing at most ``late_after_hours`` after their day; late rows apart.
+    """Daily table of rows landing at most ``late_after_hours`` after their day; late rows apart, unchanged.
 
     Lateness depends only on a row's own day and landing time. There is no
     watermark: one row dated in the future would make Spark drop on-time rows of the days before.
     """
-    ensure_checkpoint_dir(spark)
-    raw = read_stream(spark, source, schema, max_files)
-    marked = typed_events(raw).withColumn("_late", is_late(F.col("date"), F.col("landed_at"), late_after_hours))
-
-    # Late rows, unchanged, through their own query and checkpoint.
-    late = raw.withColumn("_late", is_late(iso_day(F.col("date")), F.col("landed_at"), late_after_hours))
-
-    def each_late(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("_late")).drop("_late")
-        write_batch_partition(rows, late_table, batch_id)
-
-    q1 = _run(late.writeStream.foreachBatch(each_late), f"{checkpoint}/late", available_now)
-
-    partials = daily_partials(marked.where(~F.col("_late")))
 
-    def each(updated: DataFrame, batch_id: int) -> None:
-        _merge_updated_days(spark, updated, table, f"{checkpoint}/_staging", batch_id)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        late = is_late(iso_day(F.col("date")), F.col("landed_at"), late_after_hours)
+        write_batch_partition(batch.where(late), late_table, batch_id)
+        _merge_into_days(spark, typed_events(batch.where(~late)), table, f"{checkpoint}/staging", batch_id)
 
-    q2 = _run(partials.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/daily", available_now,
-              state_partitions)
-    _finish(q1, available_now)
-    return _finish(q2, available_now)
+    stream = read_stream(spark, source, schema, max_files)
+    return _finish(_run(stream.writeStream.foreachBatch(each), f"{checkpoint}/query", available_now), available_now)
 
 
 # Alerts ------------------------------------------------------------------------------
@@ -233,7 +195,9 @@ def first_flag_alert_stream(
 
     Within a batch a customer's alert is built from the flag rows with the
     earliest landing time; customers alerted by an earlier batch are skipped,
-    so an alert is never repeated, restarts included.
+    so an alert is never repeated, restarts included. Each batch also notes the
+    smallest flag date it holds per customer, by which :func:`read_alerts`
+    corrects alerts when an earlier-dated flag lands later.
     """
     typed = typed_events(read_stream(spark, source, schema, max_files))
     flags = typed.where((F.col("event_type") == FLAG) & F.col("customer_id").isNotNull()).select(
@@ -241,22 +205,34 @@ def first_flag_alert_stream(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("customer_id").agg(F.min("landed_at").alias("alerted_at"))
-        rows = batch.join(first, "customer_id").where(F.col("landed_at") == F.col("alerted_at"))
-        candidates = rows.groupBy("customer_id", "alerted_at").agg(
-            F.min("date").alias("first_flag_date"), F.count(F.lit(1)).alias("flag_rows")
-        )
+        by_landing = batch.groupBy("customer_id", "landed_at").agg(F.min("date").alias("date"), F.count(F.lit(1)).alias("flag_rows"))
+        found = by_landing.groupBy("customer_id").agg(
+            F.min("landed_at").alias("alerted_at"), F.min_by("flag_rows", "landed_at").alias("flag_rows"), F.min("date").alias("first_flag_date")
+        ).persist()
         try:
-            earlier = spark.read.parquet(alerts).where(F.col(BATCH_COL) < batch_id).select("customer_id")
-            candidates = candidates.join(earlier, "customer_id", "left_anti")
-        except AnalysisException:
-            pass
-        write_batch_partition(candidates, alerts, batch_id)
+            write_batch_partition(found.select("customer_id", "first_flag_date"), f"{alerts}/dates", batch_id)
+            raised = found.select("customer_id", "alerted_at", "flag_rows")
+            try:
+                earlier = spark.read.parquet(f"{alerts}/raised").where(F.col(BATCH_COL) < batch_id).select("customer_id")
+                raised = raised.join(earlier, "customer_id", "left_anti")
+            except AnalysisException:
+                pass
+            write_batch_partition(raised, f"{alerts}/raised", batch_id)
+        finally:
+            found.unpersist()
 
     q = _run(flags.writeStream.foreachBatch(each), checkpoint, available_now)
     return _finish(q, available_now)
 
 
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """The alerts raised so far, each with the smallest flag date of its customer that has landed (NULL if none is valid)."""
+    raised = read_batches(spark, f"{alerts}/raised", "customer_id string, alerted_at timestamp, flag_rows bigint")
+    dates = read_batches(spark, f"{alerts}/dates", "customer_id string, first_flag_date date")
+    first = dates.groupBy("customer_id").agg(F.min("first_flag_date").alias("first_flag_date"))
+    return raised.join(first, "customer_id", "left").select("customer_id", "alerted_at", "first_flag_date", "flag_rows")
+
+
 # Landed files ---------------------------------------------------------------------------
 
 def landed_files_stream(
