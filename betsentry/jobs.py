@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betsentry.model.store import SavedModel
-from betsentry.operators import daily, features, quality, reports, routing
+from betsentry.operators import balances, daily, features, quality, reports, routing
 from betsentry.plans import incremental, ingest, refresh, risk_model, workflow
 from betsentry.plans.tables import DEFAULT_DATABASE, replace_keyed_table, replace_table
 from betsentry.session import fresh_dir, read_table
@@ -204,6 +204,11 @@ def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals_by_day(typed(spark, data_dir))
 
 
+def reconcile_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between recorded balances and the events between them, per customer and day."""
+    return balances.reconcile_account_balances(events(spark, data_dir))
+
+
 def dedupe_event_log(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Writes the event log with exact repeats kept once; returns it as stored."""
     return replace_table(quality.dedupe_event_log(events(spark, data_dir)), "event_log_deduped", database)
@@ -458,3 +463,10 @@ def scored_customers_by_band(spark: SparkSession, data_dir: str, database: str =
     """Share of customers the saved model flags, per age band and gender."""
     scores = batch_scores(spark, data_dir, database)
     return risk_model.scores_by_band(scores, features.first_registrations(typed(spark, data_dir)))
+
+
+def player_protection_report(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Writes the yearly and monthly figures by age band and gender; returns them as stored."""
+    t = typed(spark, data_dir)
+    report = reports.player_protection_report(t, features.first_registrations(t))
+    return replace_table(report, "player_protection_report", database)

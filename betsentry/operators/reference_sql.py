@@ -574,3 +574,42 @@ FROM spine s LEFT JOIN cuts ON s.customer_id = cuts.customer_id
              LEFT JOIN flagged ON s.customer_id = flagged.customer_id"""
 
 BY_QUERY["point_in_time_training_set"] = POINT_IN_TIME_TRAINING_SET
+
+PLAYER_PROTECTION_REPORT = f"""WITH {TYPED_EVENTS},
+regs AS (
+  SELECT customer_id, age_band, gender FROM typed WHERE kind = 'register' AND customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY date NULLS LAST, age_band NULLS LAST, gender NULLS LAST) = 1
+), e AS (
+  SELECT t.*, regs.age_band AS band, regs.gender AS sex, unnest([strftime(t.date, '%Y'), strftime(t.date, '%Y-%m')]) AS period
+  FROM typed t LEFT JOIN regs ON t.customer_id = regs.customer_id
+  WHERE t.kind <> 'register' AND t.customer_id IS NOT NULL AND t.date IS NOT NULL
+)
+SELECT period, band AS age_band, sex AS gender,
+       count(DISTINCT customer_id) FILTER (kind <> 'flagged_high_risk') AS active_customers,
+       count(DISTINCT customer_id) FILTER (kind = 'flagged_high_risk') AS flagged_customers,
+       count(*) FILTER (kind = 'bet') AS bets,
+       CAST(coalesce(sum(wager_amount) FILTER (kind = 'bet'), 0) AS DOUBLE) AS total_wagered,
+       CAST(coalesce(-sum(win_loss_amount) FILTER (kind = 'bet'), 0) AS DOUBLE) AS gross_revenue,
+       CAST(coalesce(sum(deposit_amount) FILTER (kind = 'deposit'), 0) AS DOUBLE) AS total_deposited,
+       CAST(coalesce(sum(withdrawal_amount) FILTER (kind = 'withdrawal'), 0) AS DOUBLE) AS total_withdrawn
+FROM e GROUP BY ALL"""
+
+RECONCILE_ACCOUNT_BALANCES = f"""WITH e AS (
+  SELECT * FROM ({_TYPED_SELECT.replace("FROM bet_events", "FROM (SELECT DISTINCT * FROM bet_events)")})
+  WHERE kind IN ('bet', 'deposit', 'withdrawal') AND customer_id IS NOT NULL AND date IS NOT NULL
+), ends AS (
+  SELECT customer_id, date, min(date_transaction_id) AS lo, max(date_transaction_id) AS hi FROM e GROUP BY ALL
+), days AS (
+  SELECT e.customer_id, e.date, count(*) AS events,
+         min(initial_balance) FILTER (date_transaction_id = lo) AS o,
+         max(ending_balance) FILTER (date_transaction_id = hi) AS c,
+         sum(coalesce(CASE kind WHEN 'bet' THEN win_loss_amount WHEN 'deposit' THEN deposit_amount ELSE -withdrawal_amount END, 0)) AS m
+  FROM e JOIN ends ON e.customer_id = ends.customer_id AND e.date = ends.date GROUP BY ALL
+)
+SELECT customer_id, date, events, CAST(o AS DOUBLE) AS opening_balance, CAST(c AS DOUBLE) AS closing_balance,
+       CAST(m AS DOUBLE) AS movement, CAST(c - o - m AS DOUBLE) AS day_gap,
+       CAST(o - lag(c) OVER (PARTITION BY customer_id ORDER BY date) AS DOUBLE) AS carry_gap
+FROM days"""
+
+BY_QUERY["player_protection_report"] = PLAYER_PROTECTION_REPORT
+BY_QUERY["reconcile_account_balances"] = RECONCILE_ACCOUNT_BALANCES
