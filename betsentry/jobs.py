@@ -9,12 +9,15 @@ the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betsentry.model import registry
 from betsentry.model.store import SavedModel
 from betsentry.operators import balances, daily, features, quality, reports, routing
-from betsentry.plans import incremental, ingest, refresh, risk_model, workflow
+from betsentry.plans import incremental, ingest, model_upkeep, refresh, risk_model, workflow
 from betsentry.plans.tables import DEFAULT_DATABASE, replace_keyed_table, replace_table
 from betsentry.session import fresh_dir, read_table
 from betsentry.sources import landed
@@ -470,3 +473,34 @@ def player_protection_report(spark: SparkSession, data_dir: str, database: str =
     t = typed(spark, data_dir)
     report = reports.player_protection_report(t, features.first_registrations(t))
     return replace_table(report, "player_protection_report", database)
+
+
+def retrain_and_promote_model(
+    spark: SparkSession, data_dir: str, days: tuple[str, ...] = ("2024-06-30", "2024-12-31"), root: str | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """Retrains on the data known on each of ``days``; returns all model versions with their stage.
+
+    ``root`` is the folder of the versions; by default a new one, without earlier versions.
+    """
+    root = root or fresh_dir(spark, "model-versions")
+    for day in days:
+        model_upkeep.retrain_and_promote(spark, typed(spark, data_dir), day, risk_model.default_lookup(database), root)
+    return registry.versions(spark, root).select(
+        "version", "as_of", "stage", "train_rows", "test_rows", "test_positives", "average_precision"
+    )
+
+
+def backtest_early_warning(
+    spark: SparkSession, data_dir: str, cuts: tuple[str, ...] = ("2024-03-31", "2024-06-30", "2024-09-30"), horizon: int = 90
+) -> DataFrame:
+    """Whether a model of the past would have warned of the next ``horizon`` days' flags, per cut-off day."""
+    return model_upkeep.backtest_early_warning(typed(spark, data_dir), [dt.date.fromisoformat(cut) for cut in cuts], horizon)
+
+
+def explain_high_risk_scores(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """For every customer that the saved model flags, the effect of each feature on the score."""
+    model = saved_model(spark, data_dir, database)
+    table = spark.table(model.lookup.table_name)
+    flagged = risk_model.predicted_high_risk(risk_model.batch_scores(table, model))
+    return model_upkeep.explain_scores(flagged, risk_model.training_set(table, model.lookup), model)

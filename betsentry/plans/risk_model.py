@@ -78,7 +78,7 @@ def three_way(training: DataFrame) -> Splits:
     return Splits(part("train"), part("validation"), part("test"))
 
 
-def _materialised(training: DataFrame) -> DataFrame:
+def materialised(training: DataFrame) -> DataFrame:
     """The training rows written once to the checkpoint folder.
 
     Fitting, per-round validation and scoring each read them; without this
@@ -97,14 +97,14 @@ def _materialised(training: DataFrame) -> DataFrame:
 
 def holdout_scores(training: DataFrame, params: BoostParams = UNTUNED) -> DataFrame:
     """Fit on train, stop on validation, score the test customers."""
-    sp = three_way(_materialised(training))
+    sp = three_way(materialised(training))
     fitted = fit_with_early_stopping(sp.train, sp.validation, MODEL_FEATURES, params)
     return fitted.score(sp.test, MODEL_FEATURES).select("customer_id", "label", "score")
 
 
 def early_stopping_curve(training: DataFrame, params: BoostParams = UNTUNED, rounds: int = CURVE_ROUNDS) -> DataFrame:
     """Validation loss per round up to where patience ends training, and the best round."""
-    sp = three_way(_materialised(training))
+    sp = three_way(materialised(training))
     fitted = fit_with_early_stopping(sp.train, sp.validation, MODEL_FEATURES, params.with_rounds(rounds))
     losses = fitted.losses
     best = fitted.rounds
@@ -143,7 +143,7 @@ def train_classifier(
     ``store`` is the folder for the finished search; by default a folder
     under the shared state root named by the training rows' fingerprint.
     """
-    training = _materialised(training_set(features, lookup))
+    training = materialised(training_set(features, lookup))
     if store is None:
         store = f"{state_root(spark)}/betsentry/models/{_fingerprint(training, trials, seed)}"
     try:
@@ -177,7 +177,7 @@ def saved_model(spark: SparkSession, features: DataFrame, lookup: FeatureLookup,
     untuned settings is, which is fit and saved the first time. Scoring so never waits for a search.
     ``store`` is as in :func:`train_classifier`.
     """
-    training = _materialised(training_set(features, lookup))
+    training = materialised(training_set(features, lookup))
     if store is None:
         store = f"{state_root(spark)}/betsentry/models/{_fingerprint(training, TRIALS, SEARCH_SEED)}"
     try:
