@@ -22,6 +22,9 @@ DISCOUNT = 0.75
 #: Labelled documents per language that a model learns from, about; a quarter of them calibrate it.
 TRAINING_DOCUMENTS = 3000
 
+#: The misfit of a rejected text is at least this many times the usual one of its language.
+LEAST_MISFIT = 1.5
+
 #: Characters scored at a time (one text at least).
 SLICE_CHARS = 1_000_000
 
@@ -87,7 +90,7 @@ class LanguageModels:
 
     ``grams[n]`` holds (hashes, log p of the last character after the others, per
     language); ``backoff[n]`` holds (hashes of n characters, log of the weight that
-    shorter contexts get after them). ``limits`` give the mean cross-entropy of
+    shorter contexts get after them). ``limits`` give the usual misfit of
     each language and the excess, times the root of the length, beyond which a text is rejected.
     """
 
@@ -97,11 +100,14 @@ class LanguageModels:
     floor: float
     limits: dict[str, tuple[float, float]] = field(default_factory=dict)
 
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Mean of -log p per character under each language (rows: texts), and the characters counted."""
+    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Mean of -log p per character under each language (rows: texts), the misfit, and the characters counted.
+
+        The misfit is the same mean with every character under the language that expects it most.
+        """
         letters, starts = letter_runs(texts)
         sizes = np.diff(starts)
-        sums = np.zeros((len(sizes), len(self.languages)))
+        sums, fits = np.zeros((len(sizes), len(self.languages))), np.zeros(len(sizes))
         if len(letters) and self.languages:
             hashes = gram_hashes(letters, starts)
             left = np.arange(len(letters))
@@ -116,7 +122,8 @@ class LanguageModels:
             total[left] += self.floor
             filled = sizes > 0
             sums[filled] = np.add.reduceat(total, starts[:-1][filled], axis=0, dtype=np.float64)
-        return -sums / np.maximum(sizes, 1)[:, None], sizes
+            fits[filled] = np.add.reduceat(total.max(axis=1), starts[:-1][filled], dtype=np.float64)
+        return -sums / np.maximum(sizes, 1)[:, None], -fits / np.maximum(sizes, 1), sizes
 
 
 def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,20 +230,21 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageM
     models = kneser_ney(count_grams(named.where(F.col("draw") < 0.75 * share)).toPandas())
     kept_out = identify(named.where((F.col("draw") >= 0.75 * share) & (F.col("draw") < share)), models, ["lang"])
     limits = {}
-    for lang, own in kept_out.where("lang = lang_pred").select("lang", "cross_entropy", "letters").toPandas().groupby("lang"):
-        usual = float(own["cross_entropy"].median())
-        limits[lang] = usual, 1.5 * float(((own["cross_entropy"] - usual) * np.sqrt(own["letters"])).max()) + 1.0
+    for lang, own in kept_out.where("lang = lang_pred").select("lang", "misfit", "letters").toPandas().groupby("lang"):
+        usual = float(own["misfit"].median())
+        limits[lang] = usual, 1.5 * float(((own["misfit"] - usual) * np.sqrt(own["letters"])).max()) + 1.0
     return LanguageModels(models.languages, models.grams, models.backoff, models.floor, limits)
 
 
 def identify(docs: DataFrame, models: LanguageModels, keep: list[str]) -> DataFrame:
-    """Adds to the columns ``keep`` of ``docs``: lang_pred, score, cross_entropy, letters and rejected.
+    """Adds to the columns ``keep`` of ``docs``: lang_pred, score, cross_entropy, misfit, letters and rejected.
 
     The language with the lowest cross-entropy per character over the whole text
     wins (the first by name if several tie); ``score`` is its share of the
     probability over the text's first hundred characters' worth of evidence. A text is
-    rejected if it has no letter or is NULL (``und``, score 0), or if it fits even its
-    best language far worse than every text that calibrated the models.
+    rejected if it has no letter or is NULL (``und``, score 0), or if its characters are
+    unlikely in every known language: far more than in any text that calibrated the
+    models, and ``LEAST_MISFIT`` times more than usual. Texts in several known languages are kept.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,18 +257,18 @@ def identify(docs: DataFrame, models: LanguageModels, keep: list[str]) -> DataFr
                 upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_CHARS, "right")))
                 part = batch.slice(at, upto - at)
                 at = upto
-                entropies, letters = models.cross_entropies(part.column("text"))
+                entropies, misfit, letters = models.cross_entropies(part.column("text"))
                 known = (letters > 0) & bool(models.languages)
                 best = np.where(known, entropies.argmin(axis=1) if models.languages else 0, len(models.languages))
                 lowest = entropies.min(axis=1) if models.languages else np.zeros(len(letters))
                 odds = np.exp((lowest[:, None] - entropies) * np.minimum(letters, 100)[:, None]).sum(axis=1)
                 score = np.where(known, 1 / np.maximum(odds, 1), 0.0)
                 mean, excess = usual[best].T
-                rejected = ~known | ((lowest - mean) * np.sqrt(letters) > excess)
-                columns = [pa.array(names[best], pa.string()), pa.array(score), pa.array(lowest), pa.array(letters), pa.array(rejected)]
+                rejected = ~known | (((misfit - mean) * np.sqrt(letters) > excess) & (misfit > LEAST_MISFIT * mean))
+                columns = [pa.array(names[best], pa.string()), pa.array(score), pa.array(lowest), pa.array(misfit), pa.array(letters), pa.array(rejected)]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), *columns], [*keep, *added])
 
-    added = ["lang_pred", "score", "cross_entropy", "letters", "rejected"]
+    added = ["lang_pred", "score", "cross_entropy", "misfit", "letters", "rejected"]
     kept = docs.select(*keep, *(["text"] if "text" not in keep else []))
     types = "".join(f"`{field.name}` {field.dataType.simpleString()}, " for field in kept.select(*keep).schema)
-    return kept.mapInArrow(predict, types + "lang_pred string, score double, cross_entropy double, letters long, rejected boolean")
+    return kept.mapInArrow(predict, types + "lang_pred string, score double, cross_entropy double, misfit double, letters long, rejected boolean")

@@ -89,10 +89,13 @@ def test_languages(spark):
     rows = [(i, text(lang), None, lang, None) for i, lang in enumerate(["aa", "bb"] * 150)]
     models = language_id.train(spark.createDataFrame(rows[:200], DOCUMENTS))
     fresh = spark.createDataFrame([*rows[200:], (900, None, None, None, None), (901, "12 !", None, None, None), (902, "да " * 50, None, None, None)], DOCUMENTS)
+    both = spark.createDataFrame([(903, " ".join(text(lang) for lang in ["aa", "aa", "bb"] * 80), None, None, None)], DOCUMENTS)
     got = {r.doc_id: r for r in language_id.identify(fresh, models, ["doc_id"]).collect()}
     assert all(got[i].lang_pred == lang and not got[i].rejected for i, _, _, lang, _ in rows[200:])
     assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in (900, 901))
     assert got[902].rejected
+    mixture = language_id.identify(both, models, ["doc_id"]).first()
+    assert not mixture.rejected, mixture
     none = language_id.train(spark.createDataFrame([], DOCUMENTS))
     assert {r.lang_pred for r in language_id.identify(fresh, none, ["doc_id"]).collect()} == {"und"}
 
