@@ -144,6 +144,31 @@ def test_licenses(spark):
     assert abs(sorted(got)[0].first_word - 200) <= 2
 
 
+def test_short_license_notices_and_versions(spark):
+    filler = "lorem ipsum dolor sit amet " * 40
+    gnu = "it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+    # Notices made up for the test, and the license that each one names.
+    notices = [
+        ("All rights reserved.", "all-rights-reserved"),
+        ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 3", "GPL-3.0"),
+        (gnu.format("General", "2"), "GPL-2.0"),
+        (gnu.format("Lesser General", "2.1"), "LGPL-2.1"),
+        (gnu.format("Lesser General", "3"), "LGPL-3.0"),
+        (gnu.format("Affero General", "3"), "AGPL-3.0"),
+        ("Released under the ISC License", "ISC"),
+        ("Published under CC0 1.0", "CC0-1.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("Licensed under CC BY-NC 3.0.", "CC-BY-NC-3.0"),
+        ("This work is licensed under the GNU General Public License, version 9", None),
+    ]
+    rows = [(i, filler + notice + " " + filler) for i, (notice, _) in enumerate(notices)] + [(50, "All rights"), (51, "reserved"), (52, "all rights reserved")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    expected = [(i, name) for i, (_, name) in enumerate(notices) if name] + [(52, "all-rights-reserved")]
+    assert sorted((r.doc_id, r.license) for r in got) == expected
+    assert all(abs(r.first_word - 200) <= 3 for r in got if r.doc_id < 50)
+
+
 def test_quality_learns_and_shrinks(spark):
     draw = random.Random(4)
     good = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(50))
