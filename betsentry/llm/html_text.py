@@ -25,6 +25,9 @@ DROPPED_WORDS = frozenset(
     "cookie cookies consent notice notices alert popup modal dialog comment comments disqus replies respond form login signup search hidden".split()
 )
 
+#: Words that mark what readers wrote; however long, it is not the article.
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe".split())
 
@@ -57,6 +60,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tags, self.parents, self.marked, self.digests = ["#page"], [0], [False], [0]
+        self.comments = [False]
         self.texts: list[tuple[int, str]] = []
         self._parts: list[list[str]] = [[]]
         stack, opened = [0], {}
@@ -90,7 +94,9 @@ class Page:
             marks = " ".join(filter(None, sum(MARKS.findall(attributes), ()))) if "=" in attributes else ""
             self.tags.append(tag)
             self.parents.append(stack[-1])
-            self.marked.append(tag in DROPPED or (tag not in ("html", "body", "main") and not DROPPED_WORDS.isdisjoint(WORDS.findall(marks.lower()))))
+            words = WORDS.findall(marks.lower()) if marks and tag not in ("html", "body", "main") else ()
+            self.marked.append(tag in DROPPED or not DROPPED_WORDS.isdisjoint(words))
+            self.comments.append(self.comments[stack[-1]] or not COMMENT_WORDS.isdisjoint(words))
             self.digests.append(0)
             self._parts.append([tag, marks])
             stack.append(len(self.tags) - 1)
@@ -104,6 +110,46 @@ class Page:
                 self._close(stack, opened, {tag})
         while stack[1:]:
             self._close(stack, opened, {self.tags[stack[-1]]})
+        self._keep_wrappers()
+
+    def _keep_wrappers(self) -> None:
+        """Takes the mark from elements that wrap the article, or most of the page's paragraph text."""
+        if True not in self.marked:
+            return
+        everywhere = range(1, len(self.tags))
+        paragraph, link, hidden = [False], [False], [False]
+        for element in everywhere:
+            parent, tag = self.parents[element], self.tags[element]
+            paragraph.append(paragraph[parent] or tag == "p")
+            link.append(link[parent] or tag in ("a", "button", "option"))
+            hidden.append(hidden[parent] or self.marked[element])
+        # What readers wrote counts only on a page that has nothing else, as when a mark on a wrapper only says that there are comments.
+        for counted in (
+            [p and not c for p, c in zip(paragraph, self.comments)],
+            paragraph,
+            [not x for x in link],
+        ):
+            held = [0] * len(self.tags)
+            for element, text in self.texts:
+                if counted[element]:
+                    held[element] += len(text.strip())
+            outside = sum(size for size, inside in zip(held, hidden) if not inside)
+            for element in reversed(everywhere):
+                held[self.parents[element]] += held[element]
+            if held[0]:
+                break
+        if counted[0] and outside:
+            return  # without paragraphs, marks are believed as long as they leave some text
+        articles = [e for e in everywhere if self.tags[e] in ("article", "main") and held[e]]
+        wrapped = max(articles, key=held.__getitem__, default=0)
+        if any(not hidden[e] for e in articles) or held[wrapped] <= outside:
+            wrapped = 0
+        while wrapped:
+            self.marked[wrapped] = False
+            wrapped = self.parents[wrapped]
+        for element in everywhere:
+            if self.marked[element] and 2 * held[element] > held[0]:
+                self.marked[element] = False
 
     def _add(self, element: int, text: str) -> None:
         self.texts.append((element, text))

@@ -109,6 +109,15 @@ def test_page_text(spark):
     assert got[90] == "" and got[91] == "plain < text"
 
 
+def test_wrapped_articles_stay():
+    # Pages made up for the test.
+    text = lambda body: html_text.Page(f"<html><body>{body}</body></html>").main_text()
+    assert text("<div class='layout has-sidebar'><article><p>Long story</p></article><aside><p>More</p></aside></div>") == "Long story"
+    assert text("<form id='aspnetForm'><nav><a>Home</a></nav><div><p>Long story</p><p>its end</p></div><footer>Us</footer></form>") == "Long story its end"
+    assert text("<form><ul class='menu'><li><a>Home</a></li></ul><table><tr><td>Long story</td></tr></table></form>") == "Long story"
+    assert text("<div><p>Story</p></div><div class='comments'><article><p>A much longer reply to it</p></article></div>") == "Story"
+
+
 def test_search_is_exact(spark):
     draw = np.random.default_rng(2)
     vectors = [[float(x) for x in row] for row in draw.normal(size=(300, 40)).round(1)]
