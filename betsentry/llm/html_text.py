@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Set
 from hashlib import blake2b
 from html import unescape
 
@@ -45,8 +46,9 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 #: Elements that may be a site's template; paragraphs, headings and what holds a whole article may not.
 TEMPLATE_PARTS = BLOCKS - set("html body article main p h1 h2 h3 h4 h5 h6 blockquote pre br hr li td th tr tbody thead tfoot dt dd option".split())
 
-#: A subtree is template if it stands on at least this share of a site's different pages, and on this many.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 5
+#: A subtree is template if it stands on this many of a site's different pages, whatever the site's size,
+#: or on at least this share of them, and on this many.
+TEMPLATE_MANY, TEMPLATE_SHARE, TEMPLATE_PAGES = 10, 0.5, 5
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)""", re.S
@@ -170,7 +172,7 @@ class Page:
             if tag in tags:
                 return
 
-    def main_text(self, templates: frozenset[int] = frozenset()) -> str:
+    def main_text(self, templates: Set[int] = frozenset()) -> str:
         """The article's text: blocks in page order, joined by one space."""
         dropped, inside = [False] * len(self.tags), [False] * len(self.tags)
         for element in range(1, len(self.tags)):
@@ -182,38 +184,39 @@ class Page:
         return " ".join("".join(text for element, text in self.texts if chosen[element] and not dropped[element]).split())
 
 
-def subtree_counts(pages: DataFrame) -> DataFrame:
-    """(site, subtree, pages): on how many different pages of a site each element subtree stands.
+def page_subtrees(pages: DataFrame) -> DataFrame:
+    """(site, page, subtree, content): the element subtrees of each different page, and a digest of its main text.
 
-    Pages with the same main text count once, so an article that was copied
-    does not pass for a template. Subtree 0 stands for the page itself.
+    Subtree 0 stands for the page itself.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for site, html in zip(batch.column("site").to_pylist(), batch.column("html")):
+            for site, key, html in zip(batch.column("site").to_pylist(), batch.column("page").to_pylist(), batch.column("html")):
                 page = Page(html.as_py() or "")
                 content = int.from_bytes(blake2b(page.main_text().encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
                 found = {digest for tag, digest in zip(page.tags, page.digests) if tag in TEMPLATE_PARTS}
-                rows += [(site, subtree, content) for subtree in found | {0}]
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["site", "subtree", "content"])
+                rows += [(site, key, subtree, content) for subtree in found | {0}]
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["site", "page", "subtree", "content"])
 
-    return pages.mapInArrow(hashed, "site long, subtree long, content long").distinct().groupBy("site", "subtree").agg(F.count("*").alias("pages"))
+    return pages.mapInArrow(hashed, "site long, page long, subtree long, content long").distinct()
 
 
-def site_templates(counts: DataFrame) -> DataFrame:
-    """(site, templates): the subtrees that recur on many pages of a site.
+def site_templates(subtrees: DataFrame) -> DataFrame:
+    """(site, subtree): the subtrees that recur on many different pages of a site.
 
-    As each stands on half of the pages, a site has at most twice as many as an average page has elements.
+    Pages with the same main text count once, so an article that was copied
+    does not pass for a template.
     """
+    counts = saved(subtrees.select("site", "subtree", "content").distinct().groupBy("site", "subtree").agg(F.count("*").alias("pages")))
     sites = counts.where("subtree = 0").select("site", F.col("pages").alias("all_pages"))
-    often = (F.col("pages") >= TEMPLATE_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-    return counts.where("subtree != 0").join(sites, "site").where(often).groupBy("site").agg(F.collect_list("subtree").alias("templates"))
+    often = (F.col("pages") >= TEMPLATE_PAGES) & (F.col("pages") >= F.least(F.lit(TEMPLATE_MANY), TEMPLATE_SHARE * F.col("all_pages")))
+    return counts.where("subtree != 0").join(sites, "site").where(often).select("site", "subtree")
 
 
-def extract_text(pages: DataFrame, broadcast_sites: int = 100_000) -> DataFrame:
+def extract_text(pages: DataFrame, most_held: int = 200_000) -> DataFrame:
     """The main text of every page (page_id, url, html); NULL html gives an empty text.
 
     Element subtrees are hashed and counted per host; those that recur on many of
@@ -221,21 +224,31 @@ def extract_text(pages: DataFrame, broadcast_sites: int = 100_000) -> DataFrame:
     adverts, forms, scripts and reader comments that do not recur are known by
     their element, class, id or role. If an article or main element is left, its text is
     taken, else all that is left. Character references are decoded and white space
-    becomes one space. Templates are broadcast for up to ``broadcast_sites`` hosts, and joined beyond.
+    becomes one space. An element that wraps the article or most of the page's paragraphs stays, whatever its name.
+    Every task holds up to ``most_held`` templates; more are joined to the pages that they stand on.
 
     Returns page_id, url and text; other columns are ignored.
     """
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    sited = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), F.xxhash64(F.coalesce(host, F.lit(""))).alias("site"))
-    templates = saved(site_templates(saved(subtree_counts(sited.select("site", "html")))))
-    few = templates.count() <= broadcast_sites
-    known = sited.join(F.broadcast(templates) if few else templates, "site", "left").select("page_id", "url", "html", "templates")
+    html = F.col("html").cast("string")
+    sited = pages.select("page_id", "url", html.alias("html"), F.xxhash64(F.coalesce(host, F.lit(""))).alias("site"), F.xxhash64(html).alias("page"))
+    subtrees = saved(page_subtrees(sited.select("site", "page", "html")))
+    templates = saved(site_templates(subtrees))
+    held: dict[int, set[int]] = defaultdict(set)
+    if templates.count() <= most_held:
+        for site, subtree in templates.collect():
+            held[site].add(subtree)
+        known = sited.withColumn("templates", F.lit(None).cast("array<long>"))
+    else:
+        own = subtrees.join(templates, ["site", "subtree"]).groupBy("site", "page").agg(F.collect_set("subtree").alias("templates"))
+        known = sited.join(own, ["site", "page"], "left")
+    known = known.select("page_id", "url", "html", "site", "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                Page(html.as_py() or "").main_text(frozenset(templates.as_py() or ())).encode("utf-8", "replace").decode()
-                for html, templates in zip(batch.column("html"), batch.column("templates"))
+                Page(html.as_py() or "").main_text(held.get(site) or set(templates or ())).encode("utf-8", "replace").decode()
+                for html, site, templates in zip(batch.column("html"), batch.column("site").to_pylist(), batch.column("templates").to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

@@ -118,6 +118,16 @@ def test_wrapped_articles_stay():
     assert text("<div><p>Story</p></div><div class='comments'><article><p>A much longer reply to it</p></article></div>") == "Story"
 
 
+def test_templates_of_a_section(spark):
+    # Pages made up for the test: the banner stands on a quarter of the site's pages.
+    page = "<body>{1}<div><p>Story {0}</p></div></body>"
+    rows = [(i, f"http://s.example/{i}", page.format(i, "" if i % 4 else "<div>Buy <b>now</b></div>")) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for most_held in (100, 0):
+        got = {r.page_id: r.text for r in html_text.extract_text(pages, most_held).collect()}
+        assert got == {i: f"Story {i}" for i in range(60)}
+
+
 def test_search_is_exact(spark):
     draw = np.random.default_rng(2)
     vectors = [[float(x) for x in row] for row in draw.normal(size=(300, 40)).round(1)]
