@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -32,17 +34,33 @@ class WordTokenizer:
 
     Words split by single spaces never share a token, so each distinct word of a
     run of texts is merged once and its ids are gathered wherever it stands.
+    Texts with an added token, such as an end mark, are left to the vocabulary's JSON file beside the ranks.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
+        self._json = os.path.splitext(path)[0] + ".json"
+        with open(self._json, encoding="utf-8") as vocabulary:
+            self._added = [token["content"] for token in json.load(vocabulary)["added_tokens"]]
+        self._full = None
+
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._bytes[list(ranks.values())] = [len(token) for token in ranks]
 
+    def _whole(self, text: str) -> np.ndarray:
+        """Ids of one text, added tokens included."""
+        if not any(token in text for token in self._added):
+            return np.array(self._encode(text), dtype="<u4")
+        if self._full is None:
+            from tokenizers import Tokenizer
+
+            self._full = Tokenizer.from_file(self._json)
+        return np.array(self._full.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
     def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all the words in a row, and where each word's ids start (and the last ones end)."""
         word_ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -53,10 +71,13 @@ class WordTokenizer:
 
     def texts(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text, in order."""
-        loose = pc.or_(pc.match_substring_regex(texts, LOOSE_SPACE), pc.match_substring(texts, "\x00")).to_pylist()
+        loose = pc.or_(pc.match_substring_regex(texts, LOOSE_SPACE), pc.match_substring(texts, "\x00"))
+        for token in self._added:
+            loose = pc.or_(loose, pc.match_substring(texts, token))
+        loose = loose.to_pylist()
         plain = texts.filter(pa.array([not x for x in loose], pa.bool_()))
         if not len(plain):
-            return [np.array(self._encode(text.as_py()), dtype="<u4") for text in texts]
+            return [self._whole(text.as_py()) for text in texts]
         words = pc.split_pattern(pc.replace_substring(plain, " ", "\x00 "), "\x00")
         word_of_text = words.offsets.to_numpy().astype(np.int64)
         first = np.zeros(word_of_text[-1], bool)
@@ -71,7 +92,7 @@ class WordTokenizer:
         tokens = pool[np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], each)]
         bounds = ends[word_of_text - np.arange(len(word_of_text))]  # each text before has one first word
         whole = (np.concatenate([head, tokens[a:b]]) for head, a, b in zip(heads, bounds[:-1], bounds[1:]))
-        return [np.array(self._encode(text.as_py()), dtype="<u4") if odd else next(whole) for text, odd in zip(texts, loose)]
+        return [self._whole(text.as_py()) if odd else next(whole) for text, odd in zip(texts, loose)]
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -91,7 +112,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end_id: int
     cuts leave pieces of ``most`` tokens; the first piece takes the rest. Returns
     per piece: doc_id, piece, start, length, ids_crc32 (of the ids as unsigned
     little-endian 32-bit numbers) and, if ``keep_ids``, the ids as such bytes.
-    ``tokenizer`` is the rank file of a byte-level vocabulary, at a path that every executor has.
+    ``tokenizer`` is the rank file of a byte-level vocabulary, at a path that every executor has, with the
+    vocabulary's JSON file of the same name beside it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

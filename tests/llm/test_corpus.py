@@ -51,6 +51,7 @@ def test_packing_keeps_every_token(spark):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = ["a  b\n c", "", None, " lead", "trail ", "word's end. " * 900, "x\x00 y", "été 漢字   1 22!!"]
+    texts += ["a <|endoftext|> b", "c<|endoftext|>"]
     docs = spark.createDataFrame([(i, text, None, None, None) for i, text in enumerate([*texts, texts[0]])], DOCUMENTS)
     pieces = packing.pack_pieces(packing.token_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"))).collect()
     ids, places = defaultdict(dict), defaultdict(list)
