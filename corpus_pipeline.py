@@ -54,9 +54,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of a tokenised document in training sequences of 2048 tokens."""
+    """Every piece of a tokenised document with its token ids and its place in training sequences of 2048 tokens."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_pieces(packing.token_pieces(docs, ranks, keep_ids=False))
+    return packing.pack_pieces(packing.token_pieces(docs, ranks))
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from betsentry.llm import chat, html_text, language_id, licenses, mixing, packing, quality, vector_search
 
 DOCUMENTS = "doc_id long, text string, source string, lang string, size string"
@@ -66,6 +67,12 @@ def test_packing_keeps_every_token(spark):
         assert sum(length for _, length in own) <= 2048
 
 
+def test_packed_documents_hold_their_ids(spark):
+    docs = spark.createDataFrame([(1, "one two three", None, None, None)], DOCUMENTS)
+    row = corpus_pipeline.packed(spark, docs, "").first()
+    assert len(row.ids) == 4 * row.length and zlib.crc32(bytes(row.ids)) == row.ids_crc32
+
+
 def test_best_fit_takes_the_tightest_bin():
     lengths = np.array([6, 5, 4, 3, 2, 9, 1])
     bins, offsets = packing.best_fit(lengths, 10)
