@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betsentry.llm import chat, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, packing, quality, vector_search
+from betsentry.llm import (
+    chat, exact_dedup, filter_audit, html_text, infilling, language_id, licenses, mixing, near_dedup, packing, piece_encoding, quality, vector_search,
+)
 from betsentry.llm.common import saved
 from betsentry.session import read_table
 
@@ -94,3 +96,34 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is good, by its text, its source and the source's section in its language."""
     return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), "source", "lang")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of five text filters and step: the documents that the step keeps, removes and loses."""
+    counts = filter_audit.count_failures(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audit_orders(counts)
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: the number and digest of its sentencepiece ids, and the digest of the text that they decode to.
+
+    ``tokenizers`` is the folder of vocabulary files (by default the one that TOKENIZER_DIR names).
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = piece_encoding.encode(read_table(spark, data_dir, "documents"), model)
+    return piece_encoding.decode(tokens, model).select(
+        "doc_id",
+        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how it was cut and rearranged for infilling, and digests of the result and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
