@@ -1,42 +1,45 @@
-"""Gradient-boosted trees with early stopping on a validation split.
-
-Fitting uses Spark ML's distributed ``GBTClassifier`` with logistic loss.
-Early stopping follows the usual rule: after each round, if the validation
-loss has not improved on the best round for ``patience`` rounds, training
-stops, and the model keeps the trees up to the best round.
-
-Spark fits a fixed number of rounds, so the rule is applied afterwards: the
-model is fit for the full budget, the validation loss of every prefix comes
-from one pass of ``evaluateEachIteration``, and scoring sums only the first
-``rounds`` trees. Boosting is sequential and, without subsampling,
-deterministic, so those trees are exactly the ones an early-stopped fit would
-have built.
+"""Gradient-boosted trees with logistic loss that stop when validation rows gain no more.
+
+Fitting sorts every feature into bins once; each level of a tree then needs
+only the sums of gradients per node, feature and bin. Customers are dealt by
+hash into blocks of about ``BLOCK_ROWS``, and each block is fitted in a task of
+its own, for many settings at a time. A model holds the trees of all blocks and
+averages them, so it learns from every customer, no task grows with the data,
+and no row passes through the driver. Beyond ``MOST_BLOCKS`` blocks, the model
+learns from the customers of that many: this bounds the size of a model.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+import math
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PATIENCE = 50
-FIT_SEED = 55
-FEATURES_COL = "features_vec"
+BINS = 64
+BLOCK_ROWS = 250_000
+MOST_BLOCKS = 16
+
+#: A leaf changes the log-odds by at most this much, before the learning rate.
+MOST_STEP = 4.0
+
+FIT_SCHEMA = """
+    trial int, block int, rounds int, base double, split_features binary, split_values binary, leaves binary, losses array<double>,
+    validation array<struct<score: double, positives: bigint, rows: bigint>>
+"""
 
 
 @dataclass(frozen=True)
 class BoostParams:
     """Boosted-tree settings as a tuner draws them.
 
-    ``gamma`` is a minimum loss reduction for a split; ``min_child_weight`` a
-    minimum size of a leaf. ``reg_alpha`` and ``reg_lambda`` are recorded for
-    completeness; Spark's trees have no leaf-weight penalties, and the drawn
-    values truncate to 0 anyway.
+    ``gamma`` is the least loss reduction of a split; ``min_child_weight`` the
+    fewest rows of a leaf. ``reg_alpha`` and ``reg_lambda`` are recorded only:
+    the drawn values truncate to 0.
     """
 
     max_depth: int = 5
@@ -54,123 +57,170 @@ class BoostParams:
         return replace(self, n_estimators=n)
 
 
-def assembler(feature_names) -> VectorAssembler:
-    """Feature vector of the named columns; NULL inputs are kept (scores are masked)."""
-    return VectorAssembler(inputCols=list(feature_names), outputCol=FEATURES_COL, handleInvalid="keep")
-
-
-def classifier(params: BoostParams, train_rows: int, label_col: str = "label") -> GBTClassifier:
-    """Spark's boosted trees configured from drawn settings.
-
-    Spark's split gain is per row, so a total-gain threshold ``gamma`` becomes
-    ``gamma / train_rows``. A leaf must hold at least one row.
-    """
-    return GBTClassifier(
-        featuresCol=FEATURES_COL,
-        labelCol=label_col,
-        lossType="logistic",
-        maxDepth=int(params.max_depth),
-        stepSize=float(params.learning_rate),
-        maxIter=int(params.n_estimators),
-        minInfoGain=float(params.gamma) / max(train_rows, 1),
-        minInstancesPerNode=max(1, int(params.min_child_weight)),
-        seed=FIT_SEED,
-    )
-
-
-def fit(train: DataFrame, params: BoostParams, train_rows: int, label_col: str = "label") -> GBTClassificationModel:
-    """Fit on rows that already carry the assembled feature vector."""
-    return classifier(params, train_rows, label_col).fit(train)
-
-
-def round_losses(model: GBTClassificationModel, validation: DataFrame) -> list[float]:
-    """Mean logistic loss on ``validation`` after each round.
-
-    Spark reports the log loss of labels in {-1, 1} scaled by two; halving it
-    gives the usual mean negative log-likelihood.
+@dataclass
+class Trees:
+    """Complete trees of equal depth. A row goes right where its feature is at least the split value."""
+
+    base: float
+    split_features: np.ndarray
+    split_values: np.ndarray
+    leaves: np.ndarray
+
+    def margins(self, x: np.ndarray) -> np.ndarray:
+        """Log-odds of label 1 for each row of ``x``."""
+        out = np.full(len(x), self.base)
+        every = np.arange(len(x))
+        for features, values, leaves in zip(self.split_features, self.split_values, self.leaves):
+            node = np.zeros(len(x), np.int64)
+            while len(x) and node[0] < len(features):
+                node = 2 * node + 1 + (x[every, features[node]] >= values[node])
+            out += leaves[node - len(features)]
+        return out
+
+
+def grow_tree(binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, params: BoostParams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Splits level by level where the loss falls most; returns each node's feature and first bin to the right, and each row's leaf."""
+    rows, features = binned.shape
+    split_feature = np.zeros(2**params.max_depth - 1, np.int64)
+    split_bin = np.full(len(split_feature), BINS)
+    leaf, going = np.zeros(rows, np.int64), np.arange(rows)
+    for level in range(params.max_depth):
+        names, node = np.unique(leaf[going], return_inverse=True)
+        leaf *= 2
+        if not len(going):
+            continue
+        cells = ((node[:, None] * features + np.arange(features)) * BINS + binned[going]).ravel()
+        sums = lambda weights: np.bincount(cells, weights, len(names) * features * BINS).reshape(len(names), features, BINS)
+        left = [np.cumsum(sums(w), axis=2) for w in (np.repeat(gradient[going], features), np.repeat(curvature[going], features), None)]
+        right = [x[:, :, -1:] - x for x in left]
+        worth = lambda parts: parts[0] ** 2 / np.maximum(parts[1], 1e-12)
+        gain = (worth(left) + worth(right) - worth([x[:, :, -1:] for x in left])) / 2 - params.gamma
+        gain[np.minimum(left[2], right[2]) < max(1, params.min_child_weight)] = -np.inf
+        best = gain.reshape(len(names), -1).argmax(axis=1)
+        splits = gain.reshape(len(names), -1)[np.arange(len(names)), best] > 1e-9
+        feature, last_left = np.divmod(best, BINS)
+        split_feature[2**level - 1 + names[splits]] = feature[splits]
+        split_bin[2**level - 1 + names[splits]] = last_left[splits] + 1
+        leaf[going] += splits[node] & (binned[going, feature[node]] > last_left[node])
+        going = going[splits[node]]
+    return split_feature, split_bin, leaf
+
+
+def boost(x: np.ndarray, y: np.ndarray, check_x: np.ndarray, check_y: np.ndarray, params: BoostParams, patience: int = PATIENCE) -> tuple[Trees, list[float]]:
+    """Fits trees to the rows (x, y) until the loss on the check rows has not fallen for ``patience`` rounds.
+
+    Returns the trees up to the best round, and the loss after every round.
+    Without check rows, the rows themselves are checked.
     """
-    return [v / 2.0 for v in model.evaluateEachIteration(validation)]
-
-
-def early_stop(losses: list[float], patience: int = PATIENCE) -> tuple[int, int]:
-    """``(best_round, last_round)`` under the patience rule, rounds counted from 1."""
-    best, last = 1, len(losses)
-    for r in range(2, len(losses) + 1):
-        if losses[r - 1] < losses[best - 1]:
-            best = r
-        elif r - best >= patience:
-            last = r
+    if not len(check_y):
+        check_x, check_y = x, y
+    edges = [np.unique(np.quantile(column, np.arange(1, BINS) / BINS, method="inverted_cdf")) for column in x.T]
+    binned = np.column_stack([np.searchsorted(e, column, "right") for e, column in zip(edges, x.T)])
+    limits = np.array([np.append(e, np.full(BINS - len(e), np.inf)) for e in edges])
+    share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    base = math.log(share / (1 - share))
+    margin, check = np.full(len(y), base), np.full(len(check_y), base)
+    trees, losses, best = [], [], 0
+    for turn in range(params.n_estimators):
+        p = 1 / (1 + np.exp(-margin))
+        features, bins, leaf = grow_tree(binned, y - p, p * (1 - p), params)
+        up, weight = (np.bincount(leaf, w, len(features) + 1) for w in (y - p, p * (1 - p)))
+        steps = params.learning_rate * np.clip(up / np.maximum(weight, 1e-12), -MOST_STEP, MOST_STEP)
+        trees.append((features, limits[features, bins - 1], steps))
+        margin += steps[leaf]
+        check += Trees(0.0, *(part[None] for part in trees[-1])).margins(check_x)
+        losses.append(float(np.logaddexp(0, np.where(check_y == 1, -check, check)).mean()))
+        if losses[turn] < losses[best]:
+            best = turn
+        elif turn - best >= patience:
             break
-    return best, last
-
-
-def margin_of(model: GBTClassificationModel, df: DataFrame, rounds: int | None) -> tuple[DataFrame, Column]:
-    """Add each of the first ``rounds`` trees' outputs; return the frame and the margin."""
-    trees = model.trees
-    weights = model.treeWeights
-    n = len(trees) if rounds is None else min(rounds, len(trees))
-    out = df
-    margin = F.lit(0.0)
-    for i in range(n):
-        col = f"_tree{i}"
-        out = trees[i].copy().setFeaturesCol(FEATURES_COL).setPredictionCol(col).transform(out)
-        margin = margin + F.col(col) * F.lit(float(weights[i]))
-    return out, margin
-
-
-def probability(model: GBTClassificationModel, assembled: DataFrame, rounds: int | None, out: str = "score") -> DataFrame:
-    """Probability of label 1 from the first ``rounds`` trees (all when ``None``)."""
-    if rounds is None or rounds >= len(model.trees):
-        scored = model.transform(assembled)
-        prob = vector_to_array(F.col(model.getProbabilityCol()))[1]
-        drop = [model.getProbabilityCol(), model.getRawPredictionCol(), model.getPredictionCol()]
-        return scored.withColumn(out, prob).drop(*drop)
-    with_trees, margin = margin_of(model, assembled, rounds)
-    tree_cols = [c for c in with_trees.columns if c.startswith("_tree")]
-    return with_trees.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).drop(*tree_cols)
+    return Trees(base, *(np.array(part) for part in zip(*trees[: best + 1]))), losses
 
 
 @dataclass
 class FittedBooster:
     """A fitted model, the rounds it keeps, and what it was fit with."""
 
-    model: PipelineModel
+    trees: Trees
     rounds: int
     params: BoostParams
-    losses: list[float]
-
-    @property
-    def trees(self) -> GBTClassificationModel:
-        return self.model.stages[-1]
+    losses: list[float] = field(default_factory=list)
 
     def score(self, df: DataFrame, feature_names, out: str = "score") -> DataFrame:
-        """Score rows; a row with any NULL feature gets a NULL score."""
-        assembled = self.model.stages[0].transform(df)
-        scored = probability(self.trees, assembled, self.rounds, out).drop(FEATURES_COL)
+        """Adds the probability of label 1; a row with any NULL feature gets a NULL score."""
+        trees = self.trees
+
+        @F.pandas_udf("double")
+        def probability(rows: pd.DataFrame) -> pd.Series:
+            return pd.Series(1 / (1 + np.exp(-trees.margins(rows.to_numpy(np.float64)))))
+
+        names = list(feature_names)
         complete = F.lit(True)
-        for c in feature_names:
-            complete = complete & F.col(c).isNotNull()
-        return scored.withColumn(out, F.when(complete, F.col(out)))
+        for name in names:
+            complete = complete & F.col(name).isNotNull()
+        inputs = F.struct(*[F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in names])
+        return df.withColumn(out, F.when(complete, probability(inputs)))
 
 
-def fit_with_early_stopping(
-    train: DataFrame,
-    validation: DataFrame,
-    feature_names,
-    params: BoostParams,
-    train_rows: int | None = None,
-    patience: int = PATIENCE,
-    label_col: str = "label",
-) -> FittedBooster:
-    """Fit on ``train``; keep the trees up to the best validation round.
+def fit_trials(
+    train: DataFrame, validation: DataFrame, feature_names, trials: dict[int, BoostParams], lanes: int = 1, label_col: str = "label", patience: int = PATIENCE
+) -> DataFrame:
+    """Fits every trial's settings on every block; one row of ``FIT_SCHEMA`` per trial and block.
+
+    ``train`` and ``validation`` hold the feature columns and the label. In
+    each block, at most ``lanes`` trials are fitted at once. ``validation``
+    counts the block's validation rows by the score that its own trees give.
+    """
+    names = list(feature_names)
+    side = lambda rows, checks: rows.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names], F.col(label_col).cast("int").alias("label"), F.lit(checks).alias("checks"))
+    rows = side(train, False).unionAll(side(validation, True))
+    blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
+    dealt = (
+        rows.withColumn("block", F.pmod(F.xxhash64(*names, "label"), F.lit(blocks)).cast("int"))
+        .where(F.col("block") < MOST_BLOCKS)
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    )
 
-    ``train`` and ``validation`` hold the raw feature columns and the label.
+    def fit(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        # Sums of fractions depend on their order; with the rows sorted, reruns agree to the last digit.
+        block = block.sort_values([*names, "label"])
+        parts = [block[block["checks"] == checks] for checks in (False, True)]
+        (x, y), (check_x, check_y) = [(part[names].to_numpy(np.float64), part["label"].to_numpy(np.float64)) for part in parts]
+        out = []
+        for place, (trial, params) in enumerate(trials.items()):
+            if place % lanes != key[1] or not len(y):
+                continue
+            trees, losses = boost(x, y, check_x, check_y, params, patience)
+            scores, at = np.unique(1 / (1 + np.exp(-trees.margins(check_x))), return_inverse=True)
+            counted = zip(scores.tolist(), np.bincount(at, check_y, len(scores)).astype(int).tolist(), np.bincount(at, minlength=len(scores)).tolist())
+            packed = [part.astype(kind).tobytes() for part, kind in ((trees.split_features, "<i4"), (trees.split_values, "<f8"), (trees.leaves, "<f8"))]
+            out.append((trial, int(key[0]), len(trees.leaves), trees.base, *packed, losses, [dict(zip(("score", "positives", "rows"), c)) for c in counted]))
+        columns = ["trial", "block", "rounds", "base", "split_features", "split_values", "leaves", "losses", "validation"]
+        return pd.DataFrame(out, columns=columns)
+
+    return dealt.groupBy("block", "lane").applyInPandas(fit, FIT_SCHEMA)
+
+
+def combined(fits: list, params: BoostParams) -> FittedBooster:
+    """One model from the fits of a single trial's blocks: its log-odds are the mean of theirs.
+
+    Without any training row, everyone gets the same score.
     """
-    va = assembler(feature_names)
-    tr = va.transform(train).select(FEATURES_COL, label_col)
-    vl = va.transform(validation).select(FEATURES_COL, label_col)
-    n = train_rows if train_rows is not None else tr.count()
-    gbt = fit(tr, params, n, label_col)
-    losses = round_losses(gbt, vl) if params.n_estimators > 0 else []
-    best, _ = early_stop(losses, patience) if losses else (len(gbt.trees), len(gbt.trees))
-    return FittedBooster(PipelineModel(stages=[va, gbt]), best, params, losses)
+    inner = 2**params.max_depth - 1
+    unpack = lambda name, kind, width: np.concatenate([np.frombuffer(fit[name], kind).reshape(-1, width) for fit in fits] or [np.zeros((0, width), kind)])
+    trees = Trees(
+        float(np.mean([fit["base"] for fit in fits])) if fits else 0.0,
+        unpack("split_features", "<i4", inner),
+        unpack("split_values", "<f8", inner),
+        unpack("leaves", "<f8", inner + 1) / max(1, len(fits)),
+    )
+    losses = [float(np.mean(turn)) for turn in zip(*(fit["losses"] for fit in fits))]
+    return FittedBooster(trees, max((fit["rounds"] for fit in fits), default=0), params, losses)
+
+
+def fit_with_early_stopping(
+    train: DataFrame, validation: DataFrame, feature_names, params: BoostParams, label_col: str = "label", patience: int = PATIENCE
+) -> FittedBooster:
+    """Fits a single model on ``train``; the trees up to the best validation round stay."""
+    fits = fit_trials(train, validation, feature_names, {1: params}, label_col=label_col, patience=patience)
+    return combined(fits.drop("validation").orderBy("block").collect(), params)

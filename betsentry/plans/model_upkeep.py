@@ -19,14 +19,8 @@ from betsentry.sources.event_log import FLAG
 
 
 def fit_untuned(train: DataFrame, validation: DataFrame) -> FittedBooster:
-    """Boosted trees with the untuned settings, also where there is little to learn from.
-
-    With one kind of label every customer gets the same score. Without training rows,
-    one made-up customer with label 0 stands in; without validation rows, the training rows do.
-    """
-    if train.isEmpty():
-        train = train.sparkSession.range(1).select(*(F.lit(0.0).alias(c) for c in MODEL_FEATURES), F.lit(0).alias("label"))
-    return fit_with_early_stopping(train, train if validation.isEmpty() else validation, MODEL_FEATURES, UNTUNED)
+    """Boosted trees with the untuned settings. Where there are not two kinds of labels to learn from, all scores are the same."""
+    return fit_with_early_stopping(train, validation, MODEL_FEATURES, UNTUNED)
 
 
 def retrain_and_promote(spark: SparkSession, events: DataFrame, as_of: str, lookup: FeatureLookup, root: str) -> int:

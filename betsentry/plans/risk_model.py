@@ -14,7 +14,6 @@ reuse it instead of searching again.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +33,8 @@ from betsentry.model.tuning import PARALLELISM, SEARCH_SEED, TRIALS, run_search
 from betsentry.operators.features import MODEL_FEATURES
 from betsentry.session import ensure_checkpoint_dir, state_root
 
-ROWS_PER_PARTITION = 200_000
 # Part of a stored search's address; changes whenever what a search computes changes.
-SEARCH_FORMAT = 1
+SEARCH_FORMAT = 2
 UNTUNED = BoostParams(max_depth=5, learning_rate=0.1, n_estimators=50)
 CURVE_ROUNDS = 200
 FEATURE_TABLE = "customer_features_corrected"
@@ -81,18 +79,11 @@ def three_way(training: DataFrame) -> Splits:
 def materialised(training: DataFrame) -> DataFrame:
     """The training rows written once to the checkpoint folder.
 
-    Fitting, per-round validation and scoring each read them; without this
-    every pass would recompute the features from the event log.
+    Fitting and scoring both read them; without this each would recompute the
+    features from the event log.
     """
     ensure_checkpoint_dir(training.sparkSession)
-    rows = training.checkpoint()
-    # Boosting runs several distributed jobs per tree; on small training sets
-    # the per-task overhead dominates, so keep about ROWS_PER_PARTITION rows in
-    # each partition (one row per customer, so this grows with the customers).
-    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
-    if parts < rows.rdd.getNumPartitions():
-        rows = rows.coalesce(parts)
-    return rows
+    return training.checkpoint()
 
 
 def holdout_scores(training: DataFrame, params: BoostParams = UNTUNED) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from betsentry.model.lookup import FeatureLookup, lookup_features
 from betsentry.model.metrics import average_precision
 from betsentry.model.split import with_split
 from betsentry.model.store import SavedModel, load_model, save_model
-from betsentry.model.training import BoostParams, early_stop, fit_with_early_stopping
-from betsentry.model.tuning import draw_trials
+from betsentry.model import training
+from betsentry.model.training import BoostParams, boost, fit_with_early_stopping, grow_tree
+from betsentry.model.tuning import draw_trials, run_search
 from betsentry.operators.features import MODEL_FEATURES
 from betsentry.plans import risk_model
 
@@ -68,10 +70,71 @@ def test_split_is_a_function_of_the_key(spark):
         assert split == ("test" if want < 33 else "validation" if want < 50 else "train")
 
 
-def test_early_stop_rule():
-    losses = [5, 4, 3, 3.5] + [3.2] * 60
-    assert early_stop(losses, patience=50) == (3, 53)
-    assert early_stop([3, 2, 1], patience=50) == (3, 3)
+def made_up_customers(rows: int, seed: int = 1):
+    """Features and labels made up for the test: the first two features decide, with noise."""
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(rows, 4)).round(2)
+    return x, ((x[:, 0] > 0.3) & (x[:, 1] > -0.5) ^ (rng.random(rows) < 0.1)).astype(float)
+
+
+def test_boosting_stops_when_patience_runs_out():
+    (x, y), (check_x, check_y) = made_up_customers(300), made_up_customers(200, 2)
+    long, all_losses = boost(x, y, check_x, check_y, BoostParams(4, 0.5, 80), patience=1000)
+    trees, losses = boost(x, y, check_x, check_y, BoostParams(4, 0.5, 80), patience=7)
+    best = losses.index(min(losses))
+    assert len(losses) == best + 8 < 80 and losses == all_losses[: len(losses)]
+    assert len(trees.leaves) == best + 1
+    assert (trees.leaves == long.leaves[: best + 1]).all()
+    chance = trees.margins(check_x)
+    assert losses[best] == pytest.approx(np.log1p(np.exp(np.where(check_y == 1, -chance, chance))).mean())
+
+
+def test_first_split_is_the_best_of_all():
+    x, y = made_up_customers(400)
+    for fewest in (1, 60):
+        trees, _ = boost(x, y, x, y, BoostParams(1, 1.0, 1, min_child_weight=fewest))
+        p = y.mean()
+        gradient, curvature = y - p, p * (1 - p)
+
+        def gain(side):
+            parts = [(gradient[s].sum() ** 2 / (curvature * s.sum())) for s in (side, ~side)]
+            return sum(parts) if fewest <= side.sum() <= len(y) - fewest else -1
+
+        edges = [np.unique(np.quantile(c, np.arange(1, 64) / 64, method="inverted_cdf")) for c in x.T]
+        best = max(gain(x[:, f] >= edge) for f in range(4) for edge in edges[f])
+        assert gain(x[:, trees.split_features[0, 0]] >= trees.split_values[0, 0]) == pytest.approx(best)
+
+
+def test_nothing_splits_below_the_least_gain():
+    x, y = made_up_customers(200)
+    binned = np.column_stack([np.argsort(np.argsort(c)) * 64 // len(c) for c in x.T])
+    _, bins, leaf = grow_tree(binned, y - 0.5, np.full(200, 0.25), BoostParams(3, gamma=10_000))
+    assert (bins == 64).all() and (leaf == 0).all()
+
+
+def test_customers_in_several_blocks(spark, monkeypatch):
+    x, y = made_up_customers(3000)
+    rows = spark.createDataFrame([(*map(float, r), int(label)) for r, label in zip(x, y)], "a double, b double, c double, d double, label int")
+    monkeypatch.setattr(training, "BLOCK_ROWS", 700)
+    fitted = fit_with_early_stopping(rows, rows.limit(500), "abcd", BoostParams(3, 0.3, 10))
+    assert fitted.rounds <= 10 < len(fitted.trees.leaves)
+    assert ap_of(spark, *zip(*[(r.label, r.score) for r in fitted.score(rows, "abcd").collect()])).average_precision > 0.8
+
+
+def test_search_can_be_stopped_and_resumed(spark, tmp_path):
+    x, y = made_up_customers(400)
+    rows = spark.createDataFrame([(*map(float, r), int(label)) for r, label in zip(x, y)], "a double, b double, c double, d double, label int")
+    train, validation = rows.where("c > -0.5"), rows.where("c <= -0.5")
+    lookup = FeatureLookup("unused", tuple("abcd"))
+    run_search(spark, train, validation, lookup, str(tmp_path / "a"), trials=2)
+    resumed = run_search(spark, train, validation, lookup, str(tmp_path / "a"), trials=5)
+    fresh = run_search(spark, train, validation, lookup, str(tmp_path / "b"), trials=5)
+    assert resumed.trials.collect() == fresh.trials.collect() and resumed.best_trial_id == fresh.best_trial_id
+    assert len([f for f in (tmp_path / "a" / "fits").iterdir() if f.is_dir()]) == 2
+    best = {r.trial_id: r.avg_precision for r in fresh.trials.collect()}
+    assert best[fresh.best_trial_id] == max(best.values()) > y.mean()
+    scored = fresh.best.booster.score(validation, "abcd").collect()
+    assert brute_force_ap([r.label for r in scored], [r.score for r in scored]) == pytest.approx(best[fresh.best_trial_id])
 
 
 def test_search_draws_are_seeded_and_in_range():
@@ -114,19 +177,6 @@ def test_fit_save_load_scores_identically(spark, small_training, tmp_path):
     assert before == after
 
 
-def test_truncated_scores_match_a_model_fit_with_fewer_rounds(spark, small_training):
-    sp = risk_model.three_way(small_training)
-    long = fit_with_early_stopping(sp.train, sp.validation, MODEL_FEATURES, BoostParams(3, 0.3, 6))
-    short = fit_with_early_stopping(sp.train, sp.validation, MODEL_FEATURES, BoostParams(3, 0.3, 3))
-    long.rounds = 3
-    short.rounds = 3
-    a = {r.customer_id: r.score for r in long.score(small_training, MODEL_FEATURES).collect()}
-    b = {r.customer_id: r.score for r in short.score(small_training, MODEL_FEATURES).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k] == pytest.approx(b[k], abs=1e-12)
-
-
 def test_lookup_keeps_unmatched_keys(spark):
     feats = spark.createDataFrame([("a", 1.0)], "customer_id string, x double")
     spine = spark.createDataFrame([("a",), ("A",), (None,)], "customer_id string")
