@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from betsentry.model import registry
 from betsentry.model.store import SavedModel
-from betsentry.operators import balances, daily, features, quality, reports, routing
+from betsentry.operators import balances, behaviour, daily, features, quality, reports, routing
 from betsentry.plans import incremental, ingest, model_upkeep, refresh, risk_model, workflow
 from betsentry.plans.tables import DEFAULT_DATABASE, replace_keyed_table, replace_table
 from betsentry.session import fresh_dir, read_table
 from betsentry.sources import landed
-from betsentry.sources.event_log import EVENT_COLUMNS, REGISTER, typed_events
+from betsentry.sources.event_log import EVENT_COLUMNS, typed_events
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,12 +225,8 @@ def feature_table(spark: SparkSession, data_dir: str, database: str = DEFAULT_DA
 
 
 def training_set(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Labelled rows: features looked up by key from the corrected feature rows.
-
-    The rows are computed from the log rather than re-written as a table; the
-    model-building jobs write the keyed table that saved models look up.
-    """
-    return risk_model.training_set(corrected_features(spark, data_dir), risk_model.default_lookup(database))
+    """Labelled rows: features looked up by key from the feature table, which is written first."""
+    return risk_model.training_set(feature_table(spark, data_dir, database), risk_model.default_lookup(database))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,21 +326,10 @@ def score_requested_customers(spark: SparkSession, data_dir: str, database: str
     return risk_model.score_requests(score_requests_table(spark, data_dir), model)
 
 
-def point_in_time_training_set(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows whose features stop the day before a customer's first dated flag."""
-    t = typed(spark, data_dir)
-    spine = corrected_features(spark, data_dir).select(
-        "customer_id", (F.col("is_high_risk") > 0).cast("int").alias("label")
-    )
-    cuts = features.first_flag_cuts(t)
-    pit = features.point_in_time_features(t).select("customer_id", *features.MODEL_FEATURES)
-    rows = spine.join(cuts, "customer_id", "left").join(pit, "customer_id", "left")
-    return rows.select(
-        "customer_id",
-        "cut_date",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in features.MODEL_FEATURES],
-        "label",
-    )
+    rows = features.point_in_time_features(typed(spark, data_dir))
+    return rows.select("customer_id", "cut_date", *[F.col(c).cast("double").alias(c) for c in features.MODEL_FEATURES], "label")
 
 
 # Landed files --------------------------------------------------------------------
@@ -384,17 +369,18 @@ def refresh_event_tables(spark: SparkSession, data_dir: str, database: str = DEF
 
 
 def build_customer_feature_table(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """The project's feature job: validates the key, then replaces ``customer_features``.
+    """The feature job: one row per account, its key validated, replaces ``customer_features``.
 
     Raises :class:`betsentry.plans.tables.KeyViolation`, writing nothing, when
-    a customer id is NULL or repeated (for example after a repeated registration).
+    a customer id is NULL or repeated among the accounts.
     """
-    log = typed(spark, data_dir)
-    # The table has one row per registration, so the registrations decide the key.
-    registered = log.where(F.col("event_type") == REGISTER).select("customer_id")
-    return replace_keyed_table(
-        features.customer_features(log), "customer_features", ["customer_id"], features.DESCRIPTION, database, keys=registered
-    )
+    return keyed_feature_table(typed(spark, data_dir), read_table(spark, data_dir, "accounts"), database)
+
+
+def keyed_feature_table(log: DataFrame, customers: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Replaces the feature table with one row per row of ``customers`` (customer_id, gender, age_band), which decide its key."""
+    rows = features.customer_features(log, accounts=customers)
+    return replace_keyed_table(rows, "customer_features", ["customer_id"], features.DESCRIPTION, database, keys=customers.select("customer_id"))
 
 
 def _log_with_landed(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
@@ -504,3 +490,25 @@ def explain_high_risk_scores(spark: SparkSession, data_dir: str, database: str =
     table = spark.table(model.lookup.table_name)
     flagged = risk_model.predicted_high_risk(risk_model.batch_scores(table, model))
     return model_upkeep.explain_scores(flagged, risk_model.training_set(table, model.lookup), model)
+
+
+# Changes in play --------------------------------------------------------------------
+
+def time_to_first_flag(spark: SparkSession, data_dir: str, until: str = "2024-12-31") -> DataFrame:
+    """How long after registration customers are first flagged, per age band."""
+    return behaviour.time_to_first_flag(typed(spark, data_dir), until)
+
+
+def stake_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each customer's daily stakes shifted most."""
+    return behaviour.stake_change_points(typed(spark, data_dir))
+
+
+def self_exclusion_breaches(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Periods of self-exclusion in which bets or deposits were still accepted."""
+    return behaviour.self_exclusion_breaches(typed(spark, data_dir), days)
+
+
+def loss_chasing_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits after losing bets that were followed by higher stakes."""
+    return behaviour.loss_chasing_deposits(events(spark, data_dir))

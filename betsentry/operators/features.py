@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from betsentry.functions.columns import count_when, ratio2
 from betsentry.operators.daily import daily_partials
-from betsentry.sources.event_log import BET, FLAG, REGISTER, SPORTS, WIN
+from betsentry.session import ensure_checkpoint_dir
+from betsentry.sources.event_log import BET, DEPOSIT, REGISTER, SPORTS, WIN
 
 ACTIVITY_COLUMNS = [
     "active_betting_days", "total_num_of_bets", "avg_daily_bets", "total_wagered_amt",
@@ -262,16 +263,22 @@ def _mix_and_fill(joined: DataFrame, corrected: bool, exact: bool) -> DataFrame:
     return df.select(*out)
 
 
-def customer_features(typed: DataFrame, corrected: bool = False, exact: bool = False) -> DataFrame:
+def customer_features(
+    typed: DataFrame, corrected: bool = False, exact: bool = False, accounts: DataFrame | None = None
+) -> DataFrame:
     """The 35-column customer feature table.
 
     ``typed`` is the typed event log. Numeric NULLs become 0 only after every
-    formula has been evaluated; text and date columns stay NULL.
+    formula has been evaluated; text and date columns stay NULL. ``accounts``
+    (customer_id, gender, age_band) replaces the log's own registrations, which
+    may repeat customers; it is for the table as originally defined.
     """
     metrics = activity_metrics(customer_rollup(daily_partials(typed), corrected), corrected)
     if corrected:
         spine = first_registrations(typed)
         metrics = metrics.drop("registration_date")
+    elif accounts is not None:
+        spine = accounts.select("customer_id", "gender", "age_band")
     else:
         spine = typed.where(F.col("event_type") == REGISTER).select("customer_id", "gender", "age_band")
     return _mix_and_fill(spine.join(metrics, "customer_id", "left"), corrected, exact)
@@ -287,31 +294,32 @@ def customer_features_as_of(typed: DataFrame, as_of) -> DataFrame:
     return customer_features(cut, corrected=True)
 
 
-def first_flag_cuts(typed: DataFrame) -> DataFrame:
-    """Per customer with a dated flag: the day before the earliest such flag."""
-    return (
-        typed.where((F.col("event_type") == FLAG) & F.col("date").isNotNull() & F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.date_sub(F.min("date"), 1).alias("cut_date"))
-    )
-
-
 def point_in_time_features(typed: DataFrame) -> DataFrame:
     """Corrected features where a flagged customer's history stops before the flag.
 
     Each customer's activity is cut off at the day before their earliest dated
     flag; customers never flagged on a valid day keep all their dated rows.
     Activity with a NULL day never counts. Every registered customer has a row,
-    whenever they registered.
+    whenever they registered, with ``cut_date`` and ``label`` (1 if ever flagged).
+
+    The activity is summed up per customer and day once and written to the
+    checkpoint folder; the cuts and the features both come from these rows.
     """
-    registered = F.col("event_type") == REGISTER
-    kept = (
-        typed.where(F.col("customer_id").isNotNull() & (registered | F.col("date").isNotNull()))
-        .join(first_flag_cuts(typed), "customer_id", "left")
-        .where(registered | F.col("cut_date").isNull() | (F.col("date") <= F.col("cut_date")))
-        .drop("cut_date")
+    ensure_checkpoint_dir(typed.sparkSession)
+    days = daily_partials(typed).where(F.col("customer_id").isNotNull()).checkpoint()
+    cuts = (
+        days.where("flags > 0")
+        .groupBy("customer_id")
+        .agg(F.date_sub(F.min("date"), 1).alias("cut_date"), F.lit(1).alias("label"))
+    )
+    before = (
+        days.where(F.col("date").isNotNull())
+        .join(cuts.drop("label"), "customer_id", "left")
+        .where(F.col("cut_date").isNull() | (F.col("date") <= F.col("cut_date")))
     )
-    return customer_features(kept, corrected=True)
+    metrics = activity_metrics(customer_rollup(before, corrected=True), corrected=True).drop("registration_date")
+    rows = _mix_and_fill(first_registrations(typed).join(metrics, "customer_id", "left"), corrected=True, exact=False)
+    return rows.join(cuts, "customer_id", "left").withColumn("label", F.coalesce("label", F.lit(0)))
 
 
 def label_value_counts(features: DataFrame) -> DataFrame:
@@ -358,8 +366,8 @@ def rolling_deposit_velocity(typed: DataFrame, days: int = 7) -> DataFrame:
     customer contributes at most one row per day to its window partition.
     """
     per_day = (
-        daily_partials(typed)
-        .where(F.col("customer_id").isNotNull() & F.col("date").isNotNull() & (F.col("num_deposits") > 0))
+        daily_partials(typed.where(F.col("event_type") == DEPOSIT))
+        .where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
         .select("customer_id", "date", "num_deposits", F.coalesce("total_deposit_amt", _zero_money()).alias("amt"))
     )
     span = (

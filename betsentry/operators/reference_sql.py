@@ -613,3 +613,92 @@ FROM days"""
 
 BY_QUERY["player_protection_report"] = PLAYER_PROTECTION_REPORT
 BY_QUERY["reconcile_account_balances"] = RECONCILE_ACCOUNT_BALANCES
+
+# The same features for the rows of the accounts table instead of the log's registrations.
+BUILD_CUSTOMER_FEATURE_TABLE = CUSTOMER_FEATURES.replace(
+    "SELECT customer_id, gender, age_band FROM typed WHERE kind = 'register'", "SELECT customer_id, gender, age_band FROM accounts"
+)
+BY_QUERY["build_customer_feature_table"] = BUILD_CUSTOMER_FEATURE_TABLE
+
+TIME_TO_FIRST_FLAG = f"""WITH {TYPED_EVENTS},
+regs AS (
+  SELECT customer_id, age_band, date AS start FROM typed WHERE kind = 'register' AND customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY date NULLS LAST, age_band NULLS LAST, gender NULLS LAST) = 1
+), flags AS (
+  SELECT customer_id, min(date) AS flagged_on FROM typed WHERE kind = 'flagged_high_risk' AND date <= DATE '2024-12-31' GROUP BY 1
+), c AS (
+  SELECT age_band, flagged_on, coalesce(flagged_on, DATE '2024-12-31') - start AS days
+  FROM regs LEFT JOIN flags ON regs.customer_id = flags.customer_id
+  WHERE start <= DATE '2024-12-31' AND (flagged_on IS NULL OR flagged_on >= start)
+), d AS (
+  SELECT a.age_band, a.days, (SELECT count(*) FROM c WHERE c.age_band IS NOT DISTINCT FROM a.age_band AND c.days >= a.days) AS at_risk,
+         count(*) AS flagged
+  FROM c AS a WHERE flagged_on IS NOT NULL GROUP BY ALL
+)
+SELECT age_band, CAST(days AS INTEGER) AS days, at_risk, flagged,
+       product(1 - flagged / at_risk) OVER (PARTITION BY age_band ORDER BY days) AS share_unflagged
+FROM d"""
+
+STAKE_CHANGE_POINTS = f"""WITH {TYPED_EVENTS},
+d AS (
+  SELECT customer_id, date, sum(wager_amount) AS stake FROM typed
+  WHERE kind = 'bet' AND customer_id IS NOT NULL AND date IS NOT NULL AND wager_amount IS NOT NULL GROUP BY ALL
+), larger AS (
+  SELECT a.customer_id, a.date, a.stake, sum(sign(b.stake - a.stake)) AS larger, count(*) AS n, sum(b.stake) AS total
+  FROM d AS a JOIN d AS b ON a.customer_id = b.customer_id GROUP BY ALL
+), splits AS (
+  SELECT customer_id, n, total, lead(date) OVER own AS changed_on, row_number() OVER own AS k,
+         sum(stake) OVER own AS before, CAST(sum(larger) OVER own AS BIGINT) AS shift
+  FROM larger WINDOW own AS (PARTITION BY customer_id ORDER BY date)
+), best AS (
+  SELECT * FROM splits WHERE changed_on IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY abs(shift) DESC, k) = 1
+)
+SELECT customer_id, n AS betting_days, changed_on, shift,
+       {_r2(_c('before'), '100 * k')} AS mean_before, {_r2(_c('total - before'), '100 * (n - k)')} AS mean_after,
+       least(1, 2 * exp(-6 * CAST(shift AS DOUBLE) ** 2 / (CAST(n AS DOUBLE) ** 3 + CAST(n AS DOUBLE) ** 2))) AS p_value
+FROM best WHERE shift <> 0"""
+
+SELF_EXCLUSION_BREACHES = f"""WITH {TYPED_EVENTS},
+r AS (
+  SELECT customer_id, date FROM typed WHERE event_type = 'self_exclusion_request' AND customer_id IS NOT NULL AND date IS NOT NULL
+), numbered AS (
+  SELECT customer_id, date, sum(new) OVER (PARTITION BY customer_id ORDER BY date) AS period
+  FROM (SELECT *, CASE WHEN date - lag(date) OVER (PARTITION BY customer_id ORDER BY date) <= 180 THEN 0 ELSE 1 END AS new FROM r)
+), p AS (
+  SELECT customer_id, min(date) + 1 AS excluded_from, max(date) + 180 AS excluded_until, count(*) AS requests
+  FROM numbered GROUP BY customer_id, period
+)
+SELECT p.*, min(t.date) AS first_breach, count(*) FILTER (kind = 'bet') AS bets,
+       CAST(coalesce(sum(wager_amount) FILTER (kind = 'bet'), 0) AS DOUBLE) AS total_wagered,
+       count(*) FILTER (kind = 'deposit') AS deposits,
+       CAST(coalesce(sum(deposit_amount) FILTER (kind = 'deposit'), 0) AS DOUBLE) AS total_deposited
+FROM p JOIN typed AS t ON p.customer_id = t.customer_id AND t.date BETWEEN excluded_from AND excluded_until
+WHERE kind IN ('bet', 'deposit') GROUP BY ALL"""
+
+LOSS_CHASING_DEPOSITS = f"""WITH e AS (
+  SELECT * FROM ({_TYPED_SELECT.replace("FROM bet_events", "FROM (SELECT DISTINCT * FROM bet_events)")})
+  WHERE kind IN ('bet', 'deposit') AND customer_id IS NOT NULL AND date IS NOT NULL AND date_transaction_id IS NOT NULL
+), dep AS (
+  SELECT *, lag(no, 1, -2147483648) OVER own AS previous, lead(no, 1, 2147483647) OVER own AS next FROM (
+    SELECT customer_id, date, date_transaction_id AS no, sum(deposit_amount) AS amount FROM e WHERE kind = 'deposit' GROUP BY ALL)
+  WINDOW own AS (PARTITION BY customer_id, date ORDER BY no)
+), sides AS (
+  SELECT dep.customer_id, dep.date, dep.no, dep.amount,
+         sum(b.win_loss_amount) FILTER (b.date_transaction_id < no) AS result,
+         sum(b.wager_amount) FILTER (b.date_transaction_id < no) AS w1, count(b.wager_amount) FILTER (b.date_transaction_id < no) AS n1,
+         sum(b.wager_amount) FILTER (b.date_transaction_id > no) AS w2, count(b.wager_amount) FILTER (b.date_transaction_id > no) AS n2
+  FROM dep JOIN e AS b ON dep.customer_id = b.customer_id AND dep.date = b.date AND b.kind = 'bet'
+    AND b.date_transaction_id > previous AND b.date_transaction_id < next
+  GROUP BY ALL
+), means AS (SELECT *, {_r2(_c('w1'), '100 * n1')} AS m1, {_r2(_c('w2'), '100 * n2')} AS m2 FROM sides)
+SELECT customer_id, date, no AS date_transaction_id, CAST(amount AS DOUBLE) AS deposit_amount, CAST(-result AS DOUBLE) AS lost_before,
+       m1 AS mean_wager_before, m2 AS mean_wager_after
+FROM means WHERE result < 0 AND m2 > m1"""
+
+BY_QUERY |= {
+    "time_to_first_flag": TIME_TO_FIRST_FLAG,
+    "stake_change_points": STAKE_CHANGE_POINTS,
+    "self_exclusion_breaches": SELF_EXCLUSION_BREACHES,
+    "loss_chasing_deposits": LOSS_CHASING_DEPOSITS,
+}

@@ -4,8 +4,8 @@ Tables are Parquet tables registered in a Spark database, stored at an
 explicit location under the shared state folder, so a job rerun on a fresh
 session (whose catalog may not remember the table) replaces the same files
 instead of failing on them. Replacing a table is a plain overwrite; a keyed
-table is written as a new version and validated before the catalog points at
-it, so a bad input leaves the previous table exactly as it was.
+table is written as a new version and validated before it takes the table's name,
+so a bad input leaves the previous table exactly as it was.
 """
 
 from __future__ import annotations
@@ -100,15 +100,18 @@ def replace_keyed_table(
     tags: dict[str, str] | None = None,
     keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Validate the declared key, then point the table at the new rows.
+    """Validate the declared key, then let the new rows take the table's place.
 
     The rows are written once, to a new version folder beside the table's
     earlier versions, and the key is checked on the written files. Only when
-    the key holds is the catalog table re-pointed at the new version (with
-    its description and key in the table properties); otherwise
+    the key holds does the new version take over the table's name (with its
+    description and key in the table properties); otherwise
     :class:`KeyViolation` is raised and the previous table is left exactly as
     it was. Nothing is computed twice and no extra copy is made.
 
+    The table is bucketed by its key, with as many buckets as the session has
+    shuffle partitions: joins on the key read it without a shuffle.
+
     Pass ``keys`` when cheaper rows decide the key (one for each row of ``df``):
     they are checked first, and a bad key then leaves nothing written.
     """
@@ -116,24 +119,33 @@ def replace_keyed_table(
     if keys is not None:
         _require_key(keys, primary_keys, f"{database}.{name}")
     ensure_database(spark, database)
-    version = f"{table_location(spark, database, name)}/version={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
-    staged = spark.read.parquet(version)
+    version = uuid.uuid4().hex
+    staged = qualified(database, f"{name}_{version}")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartition(buckets, *primary_keys)
+        .write.format("parquet")
+        .option("path", f"{table_location(spark, database, name)}/version={version}")
+        .bucketBy(buckets, *primary_keys)
+        .sortBy(*primary_keys)
+        .saveAsTable(staged)
+    )
     if keys is None:
-        _require_key(staged, primary_keys, f"{database}.{name}")
-    target = qualified(database, name)
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        spark.sql(f"ALTER TABLE {target} SET LOCATION '{_quote(version)}'")
-        spark.sql(f"REFRESH TABLE {target}")
-    else:
-        spark.catalog.createTable(f"{database}.{name}", path=version, source="parquet")
-    spark.sql(f"COMMENT ON TABLE {target} IS '{_quote(description)}'")
+        try:
+            _require_key(spark.table(staged), primary_keys, f"{database}.{name}")
+        except KeyViolation:
+            spark.sql(f"DROP TABLE {staged}")
+            raise
+    spark.sql(f"COMMENT ON TABLE {staged} IS '{_quote(description)}'")
     props = {"primary_keys": ",".join(primary_keys)}
     for k, v in (tags or {}).items():
         props[f"tag.{k}"] = v
     listed = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in props.items())
-    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({listed})")
-    return spark.table(target)
+    spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ({listed})")
+    # Dropping an external table leaves its files, so rows read from it before can still be computed.
+    drop_table_if_exists(spark, name, database)
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified(database, name)}")
+    return spark.table(qualified(database, name))
 
 
 def table_properties(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> dict[str, str]:

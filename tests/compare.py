@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("bet_events", "landed_lines", "score_requests")
+TABLES = ("bet_events", "landed_lines", "score_requests", "accounts")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

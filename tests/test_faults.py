@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from betsentry import jobs
 from betsentry.functions.columns import decimal_text_cents
 from betsentry.model.metrics import average_precision
 from betsentry.plans import tables
@@ -36,3 +37,12 @@ def test_bad_key_writes_nothing(spark):
         tables.replace_keyed_table(rows, "never_written", ["customer_id"], "made-up rows", keys=rows)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(tables.table_location(spark, tables.DEFAULT_DATABASE, "never_written"))
+
+
+def test_the_logs_own_registrations_break_the_feature_tables_key(spark, sf0001):
+    built = jobs.build_customer_feature_table(spark, sf0001, database="fault_check").collect()
+    assert len(built) == spark.read.parquet(f"{sf0001}/accounts.parquet").count()
+    log = jobs.typed(spark, sf0001)
+    with pytest.raises(tables.KeyViolation):
+        jobs.keyed_feature_table(log, log.where("event_type = 'register'"), database="fault_check")
+    assert sorted(map(str, spark.table("fault_check.customer_features").collect())) == sorted(map(str, built))

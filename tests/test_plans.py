@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from betsentry import jobs
+from betsentry.model.lookup import lookup_from_table
 from betsentry.operators import daily, features, routing
+from betsentry.plans import refresh, risk_model
 
 
 def plan_text(df) -> str:
@@ -56,3 +58,31 @@ def test_no_python_udf_in_plans(spark, sf0001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_lookups_read_the_feature_table_without_a_shuffle(spark, sf0001):
+    table = jobs.customer_features_corrected(spark, sf0001, database="plan_check")
+    lookup = risk_model.default_lookup("plan_check")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        training = plan_text(risk_model.training_set(table, lookup))
+        requests = plan_text(lookup_from_table(jobs.score_requests_table(spark, sf0001), lookup))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in training and shuffles(training) == 0
+    # Only the requests are dealt by customer.
+    assert "SortMergeJoin" in requests and shuffles(requests) == 1
+
+
+def test_typed_tables_read_only_their_partition(spark, sf0001):
+    jobs.refresh_event_tables(spark, sf0001, database="plan_check")
+    plan = plan_text(refresh.events_of(spark.table("plan_check.bronze_events"), "bet"))
+    assert "event_kind" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_features_before_the_first_flag_sum_up_the_log_once(spark, sf0001):
+    # The activity comes from written daily rows; only the registrations are read from the log again.
+    plan = plan_text(jobs.point_in_time_training_set(spark, sf0001))
+    assert plan.count("FileScan") == 1

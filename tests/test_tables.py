@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from betsentry import jobs
 from betsentry.plans import tables
+from betsentry.sources.event_log import EVENT_COLUMNS
 
 
 def test_refresh_writes_seven_tables_and_sql_reads_them(spark, sf0001):
@@ -25,7 +26,7 @@ def test_refresh_writes_seven_tables_and_sql_reads_them(spark, sf0001):
     again = jobs.refresh_event_tables(spark, sf0001, database="refresh_check")
     assert again.count() == gold_rows
     bronze = spark.table("refresh_check.bronze_events")
-    assert bronze.count() == jobs.events(spark, sf0001).count() and len(bronze.columns) == 14
+    assert bronze.count() == jobs.events(spark, sf0001).count() and bronze.drop("event_kind").columns == EVENT_COLUMNS
 
 
 def test_drop_table_tolerates_absence(spark):
