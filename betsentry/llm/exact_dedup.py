@@ -17,9 +17,9 @@ def mark_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     Texts are equal when they are identical without ASCII white space; NULL
     counts as empty. Rows are grouped by the length of that text, then by a hash
     of its prefix; only groups that still have several rows have their full
-    content hashed. Those groups reach the reading tasks as a filter of bounded
-    size, so no text is shuffled. ``digest_all`` hashes every text, for callers
-    that report the digest of each document.
+    content hashed and compared. Those groups reach the reading tasks as a filter of
+    bounded size, so no text is shuffled. ``digest_all`` also hashes the other
+    texts, for callers that report the digest of each document.
 
     Returns doc_id, text_sha256 (NULL where the full content was not needed),
     keep_id, group_size and kept. The row with the longest original text stays,
@@ -47,6 +47,7 @@ def mark_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         .select(
             "doc_id",
             "chars",
+            survives.alias("candidate"),
             (F.sha2("bare", 256) if digest_all else F.when(survives, F.sha2("bare", 256))).alias("text_sha256"),
             F.monotonically_increasing_id().alias("row"),
         )
@@ -55,15 +56,15 @@ def mark_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
 
     best = F.min(F.struct((-F.col("chars")).alias("longest"), F.col("doc_id").isNull(), "doc_id", "row"))
     groups = saved(
-        rows.where("text_sha256 IS NOT NULL")
+        rows.where("candidate")
         .groupBy("text_sha256")
         .agg(F.count("*").alias("copies"), best.alias("best"))
         .where("copies > 1")
         .select(F.col("text_sha256").alias("digest"), "copies", "best.doc_id", "best.row")
         .toDF("digest", "copies", "best_id", "best_row")
     )
-    # A row without a full hash has no copy; its own number keeps such rows from meeting in one task.
-    key = F.coalesce("text_sha256", F.col("row").cast("string"))
+    # The other rows have no copy; their own numbers keep them from meeting in one task.
+    key = F.when(F.col("candidate"), F.col("text_sha256")).otherwise(F.col("row").cast("string"))
     return rows.join(groups, key == groups["digest"], "left").select(
         "doc_id",
         "text_sha256",

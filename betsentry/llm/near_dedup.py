@@ -122,49 +122,55 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "hashes_a", "hashes_b").mapInArrow(compare, "a long, b long")
 
 
+def fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges (node, to): their number and two sums of hashes."""
+    mixed_up = [F.bit_xor(F.xxhash64("node", "to", F.lit(salt))) for salt in (1, 2)]
+    return tuple(edges.agg(F.count("*"), *mixed_up).first())
+
+
 def components(links: DataFrame) -> DataFrame:
-    """(node, component): the smallest node that each linked node can reach.
+    """(node, component): the smallest node that each linked node (a, b) can reach.
 
     Alternating star contraction: every node hands its larger neighbours, then
     its smaller ones, to the smallest node it knows, until all hang directly
     below their component's smallest node. No step gathers a component in one task.
     """
     edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct())
-    while True:
+    before, now = None, fingerprint(edges)
+    while now != before and now[0]:
         both = edges.unionAll(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = saved(both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least")))
+        least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
         large = saved(both.join(least, "node").where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to")).distinct())
-        least = saved(large.groupBy("node").agg(F.min("to").alias("least")))
+        least = large.groupBy("node").agg(F.min("to").alias("least"))
         small = large.join(least, "node").select(F.explode(F.array("node", "to")).alias("node"), F.col("least").alias("to"))
-        after = saved(small.where("node != to").distinct())
-        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
-            return after.withColumnRenamed("to", "component")
-        edges = after
+        edges = saved(small.where("node != to").distinct())
+        before, now = now, fingerprint(edges)
+    return edges.withColumnRenamed("to", "component")
 
 
 def links_past_hubs(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join further components, among the nodes that met the same hub.
+    """Pairs of components (a, b) with a link between them, among the nodes that met the same hub.
 
     ``around`` has hub, node and component, each hub among its own nodes. Nodes outside the hub's component are compared
     with all others of that hub, in blocks of ``BLOCK`` on either side. Pairs are counted
-    inside the tasks and never become rows; of the links of a node, one per component it reaches is returned.
+    inside the tasks and never become rows; a node gives one pair per component that it reaches.
     """
-    home = saved(around.where("hub = node").select("hub", F.col("component").alias("home")))
+    home = around.where("hub = node").select("hub", F.col("component").alias("home"))
     marked = saved(around.join(home, "hub").withColumn("asks", F.col("component") != F.col("home")).drop("home"))
-    sizes = saved(marked.groupBy("hub").agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).where("asking > 0"))
+    sizes = marked.groupBy("hub").agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).where("asking > 0")
     full = marked.join(sizes, "hub").join(sets, "node").withColumn("part", F.xxhash64("node"))
     side = lambda count: F.ceil(F.col(count) / BLOCK)
     every = lambda count: F.explode(F.sequence(F.lit(1).cast("long"), side(count)))
-    columns = ["hub", "node", "component", "hashes"]
+    columns = ["hub", "component", "hashes"]
     members = full.select(*columns, F.lit(False).alias("asks"), (F.pmod("part", side("all")) + 1).alias("x"), every("asking").alias("y"))
     asking = full.where("asks").select(*columns, "asks", every("all").alias("x"), (F.pmod("part", side("asking")) + 1).alias("y"))
 
     def compare(group: pa.Table) -> pa.Table:
         asks = group.column("asks").to_numpy().astype(bool)
-        nodes, reached = group.column("node").to_numpy(), group.column("component").to_numpy()
+        reached = group.column("component").to_numpy()
         own = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("hashes")]
         there = np.flatnonzero(~asks)
-        out = []
+        out = set()
         if len(there):
             lengths = np.array([len(own[i]) for i in there])
             known, places = np.unique(np.concatenate([own[i] for i in there]), return_inverse=True)
@@ -175,8 +181,7 @@ def links_past_hubs(around: DataFrame, sets: DataFrame, percent: int) -> DataFra
                 shared[at[known[at] == own[i]]] = 1
                 common = np.add.reduceat(shared[places], starts)
                 alike = (100 * common >= percent * (len(own[i]) + lengths - common)) & (reached[there] != reached[i])
-                found = there[alike]
-                out += [(nodes[i], nodes[j]) for j in found[np.unique(reached[found], return_index=True)[1]]]
+                out |= {(reached[i], other) for other in np.unique(reached[there][alike])}
         a, b = zip(*out) if out else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -228,11 +233,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = components(links)
     hubs = pairs.select(F.col("a").alias("hub"), F.col("a").alias("node")).distinct()
     around = pairs.toDF("hub", "node").unionAll(hubs).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = components(links.unionAll(saved(links_past_hubs(saved(around), sets, percent))))
+    joined = components(links_past_hubs(saved(around), sets, percent)).toDF("component", "final")
 
-    ids = saved(classes.join(groups, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component")))
-    least = saved(ids.groupBy("component").agg(F.min("least_id").alias("component_id")))
-    named = saved(ids.join(least, "component").select(F.col("node").alias("key"), "component_id"))
+    placed = classes.join(groups, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
+    ids = saved(placed.join(joined, "component", "left").select("node", "least_id", F.coalesce("final", "component").alias("component")))
+    least = ids.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = ids.join(least, "component").select(F.col("node").alias("key"), "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     # Rows without words belong to no class; keys of their own keep them from meeting in one task.
     keys = members.select("doc_id", "n_shingles", "node", F.coalesce("node", -F.col("row") - 1).alias("key"))
