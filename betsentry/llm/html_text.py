@@ -29,6 +29,9 @@ DROPPED_WORDS = frozenset(
 #: Words that mark what readers wrote; however long, it is not the article.
 COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
 
+#: Of these words, the ones that inside an article must be a whole class name: "search-results" may be part of the story.
+WHOLE_NAMES = frozenset("search form login notice notices header".split())
+
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe".split())
 
@@ -50,6 +53,12 @@ TEMPLATE_PARTS = BLOCKS - set("html body article main p h1 h2 h3 h4 h5 h6 blockq
 #: or on at least this share of them, and on this many.
 TEMPLATE_MANY, TEMPLATE_SHARE, TEMPLATE_PAGES = 10, 0.5, 5
 
+#: Inside an article, only what stands on this share of the site's articles is template; a short answer or list may recur on many.
+ARTICLE_SHARE = 0.9
+
+#: Entries in the list of a page's subtrees that stand for the page itself, and for its having an article.
+WHOLE_PAGE, HAS_ARTICLE = 0, 1
+
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)""", re.S
 )
@@ -62,7 +71,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tags, self.parents, self.marked, self.digests = ["#page"], [0], [False], [0]
-        self.comments = [False]
+        self.comments, self.in_article = [False], [False]
         self.texts: list[tuple[int, str]] = []
         self._parts: list[list[str]] = [[]]
         stack, opened = [0], {}
@@ -97,7 +106,12 @@ class Page:
             self.tags.append(tag)
             self.parents.append(stack[-1])
             words = WORDS.findall(marks.lower()) if marks and tag not in ("html", "body", "main") else ()
-            self.marked.append(tag in DROPPED or not DROPPED_WORDS.isdisjoint(words))
+            self.in_article.append(self.in_article[stack[-1]] or self.tags[stack[-1]] == "article")
+            if self.in_article[-1]:
+                # An article's own header holds its headline.
+                names = marks.lower().split()
+                words = [word for word in words if word not in WHOLE_NAMES or word in names]
+            self.marked.append((tag in DROPPED and not (tag == "header" and self.in_article[-1])) or not DROPPED_WORDS.isdisjoint(words))
             self.comments.append(self.comments[stack[-1]] or not COMMENT_WORDS.isdisjoint(words))
             self.digests.append(0)
             self._parts.append([tag, marks])
@@ -165,7 +179,8 @@ class Page:
             opened[tag] -= 1
             digest = blake2b("\x1f".join(filter(None, self._parts[element])).encode("utf-8", "surrogatepass"), digest_size=8).digest()
             self._parts[element] = []
-            self.digests[element] = int.from_bytes(digest, "big", signed=True)
+            # The last bit tells subtrees inside an article from others.
+            self.digests[element] = int.from_bytes(digest, "big", signed=True) & ~1 | self.in_article[element]
             self._parts[stack[-1]].append(digest.hex())
             if tag in BLOCKS:
                 self.texts.append((stack[-1], " "))
@@ -185,10 +200,7 @@ class Page:
 
 
 def page_subtrees(pages: DataFrame) -> DataFrame:
-    """(site, page, subtree, content): the element subtrees of each different page, and a digest of its main text.
-
-    Subtree 0 stands for the page itself.
-    """
+    """(site, page, subtree, content): the element subtrees of each different page, and a digest of its main text."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +209,7 @@ def page_subtrees(pages: DataFrame) -> DataFrame:
                 page = Page(html.as_py() or "")
                 content = int.from_bytes(blake2b(page.main_text().encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
                 found = {digest for tag, digest in zip(page.tags, page.digests) if tag in TEMPLATE_PARTS}
-                rows += [(site, key, subtree, content) for subtree in found | {0}]
+                rows += [(site, key, subtree, content) for subtree in found | {WHOLE_PAGE} | ({HAS_ARTICLE} if "article" in page.tags else set())]
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["site", "page", "subtree", "content"])
 
@@ -205,22 +217,25 @@ def page_subtrees(pages: DataFrame) -> DataFrame:
 
 
 def site_templates(subtrees: DataFrame) -> DataFrame:
-    """(site, subtree): the subtrees that recur on many different pages of a site.
+    """(site, subtree): the subtrees that recur on many different pages of a site, or inside nearly all its articles.
 
     Pages with the same main text count once, so an article that was copied
     does not pass for a template.
     """
     counts = saved(subtrees.select("site", "subtree", "content").distinct().groupBy("site", "subtree").agg(F.count("*").alias("pages")))
-    sites = counts.where("subtree = 0").select("site", F.col("pages").alias("all_pages"))
-    often = (F.col("pages") >= TEMPLATE_PAGES) & (F.col("pages") >= F.least(F.lit(TEMPLATE_MANY), TEMPLATE_SHARE * F.col("all_pages")))
-    return counts.where("subtree != 0").join(sites, "site").where(often).select("site", "subtree")
+    pages_with = lambda entry: F.max(F.when(F.col("subtree") == entry, F.col("pages")))
+    sites = counts.where(F.col("subtree").isin(WHOLE_PAGE, HAS_ARTICLE)).groupBy("site").agg(pages_with(WHOLE_PAGE).alias("all_pages"), pages_with(HAS_ARTICLE).alias("articles"))
+    usual = F.least(F.lit(TEMPLATE_MANY), TEMPLATE_SHARE * F.col("all_pages"))
+    least = F.when(F.col("subtree").bitwiseAND(F.lit(1)) == 1, ARTICLE_SHARE * F.col("articles")).otherwise(usual)
+    often = (F.col("pages") >= TEMPLATE_PAGES) & (F.col("pages") >= least)
+    return counts.where(~F.col("subtree").isin(WHOLE_PAGE, HAS_ARTICLE)).join(sites, "site").where(often).select("site", "subtree")
 
 
 def extract_text(pages: DataFrame, most_held: int = 200_000) -> DataFrame:
     """The main text of every page (page_id, url, html); NULL html gives an empty text.
 
     Element subtrees are hashed and counted per host; those that recur on many of
-    a host's pages are deleted. Menus, headers, footers, sidebars, notices,
+    a host's pages are deleted, inside an article only those that nearly all articles have. Menus, headers, footers, sidebars, notices,
     adverts, forms, scripts and reader comments that do not recur are known by
     their element, class, id or role. If an article or main element is left, its text is
     taken, else all that is left. Character references are decoded and white space

@@ -24,6 +24,9 @@ NEVER = np.iinfo(np.int64).max
 #: Words still open after so many rounds are merged pair by pair, since every round reads the whole word.
 ROUNDS = 256
 
+#: Bytes of text encoded at a time (one document at least); the arrays at work take about a hundred times as much.
+SLICE_BYTES = 1_000_000
+
 #: The tables that find pairs have two to this power of slots.
 SLOT_BITS = 22
 
@@ -269,7 +272,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", SLICE_BYTES):
                 ids, limits = encode_texts(model, data, offsets)
                 packed = pa.Array.from_buffers(
                     pa.binary(), len(limits) - 1, [None, pa.py_buffer((4 * limits).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]

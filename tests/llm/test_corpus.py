@@ -136,6 +136,20 @@ def test_templates_of_a_section(spark):
         assert got == {i: f"Story {i}" for i in range(60)}
 
 
+def test_articles_keep_what_recurs_in_some_of_them(spark):
+    # Pages made up for the test: questions with short answers, a banner on a quarter of the pages, a newsletter box in every article.
+    page = (
+        "<body>{banner}<article><header><h1>Question {i}?</h1></header><div>{answer}</div><ul><li>See the rules</ul>"
+        "<div class='search-results'>Found {i}</div><div>Get our <b>letter</b></div><div class='related'>More</div></article></body>"
+    )
+    rows = [(i, f"http://q.example/{i}", page.format(i=i, answer=["Yes.", "No.", f"Only on day {i}."][i % 3], banner="" if i % 4 else "<div>Buy now</div>")) for i in range(60)]
+    rows = [(i, url, html if i % 5 else html.replace("<ul><li>See the rules</ul>", "")) for i, url, html in rows]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(60):
+        rules = " See the rules" if i % 5 else ""
+        assert got[i] == f"Question {i}? {['Yes.', 'No.', f'Only on day {i}.'][i % 3]}{rules} Found {i}"
+
+
 def test_search_is_exact(spark):
     draw = np.random.default_rng(2)
     vectors = [[float(x) for x in row] for row in draw.normal(size=(300, 40)).round(1)]
