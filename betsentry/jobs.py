@@ -423,14 +423,14 @@ def upsert_customer_features(spark: SparkSession, data_dir: str, root: str | Non
 
 
 def nightly_risk_workflow(spark: SparkSession, data_dir: str, run_root: str | None = None) -> DataFrame:
-    """Ingestion, tables, features, training and scoring as one restartable run."""
-    return workflow.nightly_risk_workflow(
-        spark,
-        events(spark, data_dir),
-        landed_lines(spark, data_dir),
-        score_requests_table(spark, data_dir),
-        run_root or fresh_dir(spark, "nightly"),
-    )
+    """Ingestion, tables, features, training and scoring as one restartable run.
+
+    ``run_root`` is the run's folder; runs with one exclude each other. Without
+    it, this is a single run in a new folder, apart from the schedule.
+    """
+    folder = run_root or fresh_dir(spark, "nightly")
+    inputs = events(spark, data_dir), landed_lines(spark, data_dir), score_requests_table(spark, data_dir)
+    return workflow.nightly_risk_workflow(spark, *inputs, folder, schedule=None if run_root else folder)
 
 
 def rolling_deposit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
