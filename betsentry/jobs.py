@@ -19,7 +19,7 @@ from betsentry.model.store import SavedModel
 from betsentry.operators import balances, behaviour, daily, features, quality, reports, routing
 from betsentry.plans import incremental, ingest, model_upkeep, refresh, risk_model, workflow
 from betsentry.plans.tables import DEFAULT_DATABASE, replace_keyed_table, replace_table
-from betsentry.session import fresh_dir, read_table
+from betsentry.session import ensure_checkpoint_dir, fresh_dir, read_table
 from betsentry.sources import landed
 from betsentry.sources.event_log import EVENT_COLUMNS, typed_events
 
@@ -442,10 +442,11 @@ def customer_feature_drift(
     spark: SparkSession, data_dir: str, baseline: str = "2024-06-30", current: str = "2024-12-31"
 ) -> DataFrame:
     """How far each model feature's distribution moved between two cut-off dates."""
-    t = typed(spark, data_dir)
-    return features.feature_drift(
-        features.customer_features_as_of(t, baseline), features.customer_features_as_of(t, current)
-    )
+    ensure_checkpoint_dir(spark)
+    both = features.features_at(typed(spark, data_dir), [baseline, current])
+    rows = both.select("as_of", "customer_id", *features.MODEL_FEATURES).checkpoint()
+    on = lambda day: rows.where(F.col("as_of") == F.lit(day).cast("date"))
+    return features.feature_drift(on(baseline), on(current))
 
 
 def scored_customers_by_band(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -492,6 +493,17 @@ def explain_high_risk_scores(spark: SparkSession, data_dir: str, database: str =
     return model_upkeep.explain_scores(flagged, risk_model.training_set(table, model.lookup), model)
 
 
+def risk_score_history(
+    spark: SparkSession, data_dir: str, first: str = "2023-01-31", months: int = 24, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Writes every customer's score at the last day of each month from ``first`` on; returns the table as stored."""
+    model = saved_model(spark, data_dir, database)
+    start = dt.date.fromisoformat(first).replace(day=1)
+    starts = [(start.year + (start.month - 1 + k) // 12, (start.month - 1 + k) % 12 + 1) for k in range(1, months + 1)]
+    month_ends = [dt.date(year, month, 1) - dt.timedelta(days=1) for year, month in starts]
+    return replace_table(model_upkeep.risk_score_history(typed(spark, data_dir), model, month_ends), "risk_score_history", database)
+
+
 # Changes in play --------------------------------------------------------------------
 
 def time_to_first_flag(spark: SparkSession, data_dir: str, until: str = "2024-12-31") -> DataFrame:

@@ -294,6 +294,34 @@ def customer_features_as_of(typed: DataFrame, as_of) -> DataFrame:
     return customer_features(cut, corrected=True)
 
 
+def features_at(typed: DataFrame, days: list) -> DataFrame:
+    """Corrected features as of each of ``days``, as :func:`customer_features_as_of` gives them, from one pass over the activity.
+
+    Each customer's daily rows are summed up by the first of ``days`` that they
+    count for; running totals over these few sums give the features of every
+    day. Returns ``as_of`` and the 35 feature columns.
+    """
+    ends = F.array(*[F.lit(day).cast("date") for day in days])
+    dated = typed.where(F.col("date").isNotNull() & (F.col("date") <= F.array_max(ends)))
+    since = F.array_min(F.filter(ends, lambda day: day >= F.col("date")))
+    partials = daily_partials(dated).where(F.col("customer_id").isNotNull())
+    sums = customer_rollup(partials.withColumn("customer_id", F.struct("customer_id", since.alias("as_of"))), corrected=True)
+    measures = sums.columns[1:]
+    known = F.explode(F.filter(ends, lambda day: day >= F.col("registration_date")))
+    people = first_registrations(dated).withColumn("as_of", known)
+
+    so_far = Window.partitionBy("customer_id").orderBy("as_of")
+    how = {"first_date": F.min, "last_active_date": F.max}
+    totals = [how.get(c, F.sum)(c).over(so_far).cast(sums.schema[c].dataType).alias(c) for c in measures]
+    person = ["customer_id", "as_of", "gender", "age_band", "registration_date"]
+    grown = people.join(sums.select("customer_id.*", *measures), ["customer_id", "as_of"], "full").select(*person, *totals)
+    # The formulas pass the key through; here it is a customer's state on a day.
+    keyed = grown.where("registration_date IS NOT NULL").withColumn("customer_id", F.struct(*person))
+    metrics = activity_metrics(keyed, corrected=True).drop("registration_date")
+    rows = _mix_and_fill(metrics.select("*", *[f"customer_id.{c}" for c in person[2:]]), corrected=True, exact=False)
+    return rows.select("customer_id.as_of", "customer_id.customer_id", *rows.columns[1:])
+
+
 def point_in_time_features(typed: DataFrame) -> DataFrame:
     """Corrected features where a flagged customer's history stops before the flag.
 

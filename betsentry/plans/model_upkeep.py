@@ -13,7 +13,7 @@ from betsentry.model.registry import register_version
 from betsentry.model.split import with_split
 from betsentry.model.store import SavedModel
 from betsentry.model.training import FittedBooster, fit_with_early_stopping
-from betsentry.operators.features import MODEL_FEATURES, customer_features_as_of
+from betsentry.operators.features import MODEL_FEATURES, customer_features_as_of, features_at
 from betsentry.plans.risk_model import UNTUNED, materialised, three_way, training_set
 from betsentry.sources.event_log import FLAG
 
@@ -79,6 +79,19 @@ def backtest_early_warning(events: DataFrame, cuts: list[dt.date], horizon: int
     return spark.createDataFrame(out, schema)
 
 
+def risk_score_history(events: DataFrame, model: SavedModel, month_ends: list[dt.date]) -> DataFrame:
+    """Each customer's score at every month end, from what was known then, and its change since the month end before.
+
+    One and the same model scores all months, so changes come from the customers alone.
+    """
+    names = model.lookup.feature_names
+    scored = model.score_rows(features_at(events, month_ends).select(F.col("as_of").alias("month_end"), "customer_id", *names))
+    earlier = F.lag("score").over(Window.partitionBy("customer_id").orderBy("month_end"))
+    return scored.select("month_end", "customer_id", *names, "score", earlier.alias("previous_score")).withColumn(
+        "change", F.col("score") - F.col("previous_score")
+    )
+
+
 def explain_scores(flagged: DataFrame, training: DataFrame, model: SavedModel) -> DataFrame:
     """How much each feature raises or lowers the score of flagged customers.
 

@@ -31,6 +31,26 @@ def test_cut_off_ignores_later_rows(spark, sf0001):
     assert all(r.registration_date is None or r.registration_date.year <= 2023 for r in got.values())
 
 
+def test_several_days_at_once_equal_each_day_alone(spark, sf0001):
+    days = ["2023-03-31", "2024-01-31", "2024-12-31"]
+    log = jobs.typed(spark, sf0001)
+    together = features.features_at(log, days)
+    for day in days:
+        alone = features.customer_features_as_of(log, day)
+        assert_same_rows(together.where(together["as_of"] == day).drop("as_of").select(*alone.columns).collect(), alone.collect())
+
+
+def test_score_history_follows_the_features(spark, sf0001):
+    rows = jobs.risk_score_history(spark, sf0001, months=5).orderBy("customer_id", "month_end").collect()
+    assert {str(r.month_end) for r in rows} == {"2023-01-31", "2023-02-28", "2023-03-31", "2023-04-30", "2023-05-31"}
+    for before, now in zip(rows, rows[1:]):
+        if before.customer_id == now.customer_id:
+            assert now.previous_score == before.score and now.change == now.score - before.score
+            assert (now.month_end - before.month_end).days <= 31
+        else:
+            assert str(before.month_end) == "2023-05-31" and now.previous_score is None and now.change is None
+
+
 def test_point_in_time_rows_match_a_per_customer_cut_off(spark, sf0001):
     pit = [r for r in jobs.point_in_time_training_set(spark, sf0001).collect() if r.cut_date is not None]
     assert pit
