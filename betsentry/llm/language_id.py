@@ -26,7 +26,7 @@ TRAINING_DOCUMENTS = 3000
 LEAST_MISFIT = 1.5
 
 #: Characters scored at a time (one text at least).
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 
 #: What a text is called that has no letter, or NULL.
 UNDETERMINED = "und"

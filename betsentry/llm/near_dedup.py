@@ -22,6 +22,9 @@ MISSED = 1e-6
 #: Sets on either side that one task compares.
 BLOCK = 1024
 
+#: Bytes of text worked on at a time (one document at least).
+SLICE_BYTES = 1_000_000
+
 #: Stands for a missing doc_id while rows are joined.
 NO_ID = -(2**63)
 
@@ -65,7 +68,7 @@ def sketched(docs: DataFrame, words: int, bands: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(data, offsets, words)
                 coordinates = similarity_sketches(sets, bands * BAND_ROWS).reshape(-1, bands, BAND_ROWS)
                 keys = np.zeros(coordinates.shape[:2], np.uint64) + np.arange(bands, dtype=np.uint64)
@@ -95,7 +98,7 @@ def with_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(data, offsets, words)
                 identities = [pa.array(_identity(sets, salt)) for salt in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
