@@ -190,15 +190,15 @@ def _mark(tree: bytearray, node: int, value: int) -> None:
         tree[node] = tree[2 * node] | tree[2 * node + 1]
 
 
-def pack_pieces(pieces: DataFrame, most: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, most: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Adds sequence_id and offset: where each piece (column ``length``, 1 to ``most``) lies.
 
-    Pieces are dealt at random into groups of about ``GROUP_PIECES``, each packed
+    Pieces are dealt at random into groups of about ``group_pieces``, each packed
     by best-fit decreasing in one task; a group leaves at most about one loose
     sequence. Every other column is kept.
     """
     rows = saved(pieces)
-    groups = max(1, -(-rows.count() // GROUP_PIECES))
+    groups = max(1, -(-rows.count() // group_pieces))
     columns = [field.name for field in rows.schema]
     dealt = rows.withColumn("dealt_to", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     schema = rows.schema.add("sequence_id", "long").add("offset", "long")
