@@ -18,11 +18,25 @@ from betsentry.llm.queries import MIX_SHARE, MOST_PASSES, SOURCE_WEIGHTS
 from betsentry.session import fresh_dir, read_table
 
 
+#: Rows sent to Python at a time: whole texts and shingle sets can be long.
+ARROW_ROWS = 2000
+
+#: Pieces packed by one task. They carry their token ids, about 4 kB each.
+PACKED_AT_ONCE = 5000
+
+
+def send_few_rows(spark: SparkSession) -> None:
+    """Limits the session's batches to Python to ``ARROW_ROWS``, so that a worker never holds many long rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, str(min(ARROW_ROWS, int(spark.conf.get(name)))))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fit no language of the labelled ones, or have no letter.
 
     Without labelled documents there is nothing to judge by, and all stay.
     """
+    send_few_rows(spark)
     models = language_id.train(docs)
     if not models.languages:
         return docs
@@ -62,6 +76,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Texts that share a doc_id are decided together: they stay if one of them does.
     """
+    send_few_rows(spark)
     marked = near_dedup.near_duplicates(docs, words=5, percent=80).groupBy("doc_id").agg(F.max("kept").alias("stays"))
     dropped = saved(marked.where("NOT stays").select("doc_id"))
     rest, maybe = split_by_id(docs, dropped)
@@ -86,8 +101,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every piece of a tokenised document with its token ids and its place in training sequences of 2048 tokens."""
+    send_few_rows(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_pieces(packing.token_pieces(docs, ranks))
+    return packing.pack_pieces(packing.token_pieces(docs, ranks), group_pieces=PACKED_AT_ONCE)
 
 
 STAGES = [
