@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from betsentry.model import registry
 from betsentry.model.store import SavedModel
-from betsentry.operators import balances, behaviour, daily, features, quality, reports, routing
+from betsentry.operators import balances, behaviour, daily, features, matched_controls, quality, reports, routing
 from betsentry.plans import incremental, ingest, model_upkeep, refresh, risk_model, workflow
 from betsentry.plans.tables import DEFAULT_DATABASE, replace_keyed_table, replace_table
 from betsentry.session import ensure_checkpoint_dir, fresh_dir, read_table
@@ -524,3 +524,8 @@ def self_exclusion_breaches(spark: SparkSession, data_dir: str, days: int = 180)
 def loss_chasing_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposits after losing bets that were followed by higher stakes."""
     return behaviour.loss_chasing_deposits(events(spark, data_dir))
+
+
+def effect_of_flagging(spark: SparkSession, data_dir: str, first: str = "2023-04-01", last: str = "2024-09-01") -> DataFrame:
+    """Whether customers stake less after their first flag than similar customers who were never flagged."""
+    return matched_controls.effect_of_flagging(typed(spark, data_dir), first, last)

@@ -696,7 +696,24 @@ SELECT customer_id, date, no AS date_transaction_id, CAST(amount AS DOUBLE) AS d
        m1 AS mean_wager_before, m2 AS mean_wager_after
 FROM means WHERE result < 0 AND m2 > m1"""
 
+EFFECT_OF_FLAGGING = f"""WITH {TYPED_EVENTS},
+f AS (SELECT customer_id, date_trunc('month', min(date)) AS m FROM typed WHERE kind = 'flagged_high_risk' AND customer_id IS NOT NULL GROUP BY 1),
+b AS (SELECT customer_id, date, wager_amount AS w FROM typed WHERE kind = 'bet' AND customer_id IS NOT NULL AND date IS NOT NULL AND wager_amount IS NOT NULL),
+months AS (SELECT CAST(m AS DATE) AS m FROM range(TIMESTAMP '2023-04-01', TIMESTAMP '2024-10-01', INTERVAL 1 MONTH) AS r(m)),
+s AS (
+  SELECT customer_id, m, sum(CASE WHEN date < m THEN w ELSE 0 END) AS before, sum(CASE WHEN date > m THEN w ELSE 0 END) AS after
+  FROM months JOIN b ON (date >= m - INTERVAL 3 MONTH AND date < m) OR (date >= m + INTERVAL 1 MONTH AND date < m + INTERVAL 4 MONTH)
+  GROUP BY ALL HAVING before > 0
+), cases AS (SELECT s.* FROM s JOIN f ON s.customer_id = f.customer_id AND s.m = f.m),
+controls AS (SELECT * FROM s WHERE customer_id NOT IN (SELECT customer_id FROM f))
+SELECT a.customer_id, a.m AS flag_month, CAST(a.before AS DOUBLE) AS wagered_before, CAST(a.after AS DOUBLE) AS wagered_after,
+       c.customer_id AS control_id, CAST(c.before AS DOUBLE) AS control_before, CAST(c.after AS DOUBLE) AS control_after,
+       CAST((a.after - a.before) - (c.after - c.before) AS DOUBLE) AS effect
+FROM cases AS a LEFT JOIN controls AS c ON a.m = c.m
+QUALIFY row_number() OVER (PARTITION BY a.customer_id ORDER BY abs(c.before - a.before), c.customer_id) = 1"""
+
 BY_QUERY |= {
+    "effect_of_flagging": EFFECT_OF_FLAGGING,
     "time_to_first_flag": TIME_TO_FIRST_FLAG,
     "stake_change_points": STAKE_CHANGE_POINTS,
     "self_exclusion_breaches": SELF_EXCLUSION_BREACHES,
