@@ -18,6 +18,9 @@ VECTOR_BLOCK, QUERY_BLOCK = 16_384, 1024
 #: Dimensions whose products are summed before the next round of pruning.
 DIMENSIONS = 16
 
+#: Squares of larger numbers leave the range of doubles; blocks with such numbers are searched without pruning.
+LARGEST = 1e150
+
 #: Stands for a missing vec_id: it loses every tie.
 NO_ID = 2**63 - 1
 
@@ -25,7 +28,7 @@ NO_ID = 2**63 - 1
 def whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
     """(vec_id, query, vector) of the usable rows: components floor(``scale`` * x), as doubles.
 
-    Vectors that are NULL, empty, or hold a NULL or non-finite component are left out.
+    Vectors that are NULL, empty, or hold a component that is NULL or, once scaled, not finite are left out.
     """
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,9 +36,10 @@ def whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
             keep, vectors = [], []
             for vector in batch.column("embedding"):
                 values = vector.values.to_numpy(zero_copy_only=False).astype(np.float64) if vector.is_valid else np.empty(0)
+                values = np.floor(scale * values)
                 keep.append(bool(len(values)) and bool(np.isfinite(values).all()))
                 if keep[-1]:
-                    vectors.append(np.floor(scale * values).tobytes())
+                    vectors.append(values.tobytes())
             left = batch.select(["vec_id", "query"]).filter(pa.array(keep, pa.bool_()))
             yield pa.RecordBatch.from_arrays([*left.columns, pa.array(vectors, pa.binary())], ["vec_id", "query", "vector"])
 
@@ -51,20 +55,31 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return full
 
 
+def whole_products(query: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The exact products of a query with each column, as the nearest 64-bit numbers. Equal columns are multiplied once."""
+    distinct, place = np.unique(columns, axis=1, return_inverse=True)
+    whole = [int(x) for x in query]
+    products = [sum(a * int(b) for a, b in zip(whole, column)) for column in distinct.T]
+    return np.array([min(max(x, -(2**63)), 2**63 - 1) for x in products], np.int64)[place.ravel()]
+
+
 def best_products(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query: its number, the places of its k best vectors, and their exact products.
 
     The vectors lie column by column. After each block of dimensions, what the
     rest can still add or take is at most the product of the two remaining lengths;
     vectors whose upper bound is below the k-th best lower bound are dropped and
-    the others move together. ``own`` and ``rows`` number the rows, so that a query
-    does not find itself; ties go to the smaller of ``ids``.
+    the others move together. Where numbers are too large for exact doubles, the bounds
+    also allow for rounding, and only what is left is multiplied in whole numbers. ``own``
+    and ``rows`` number the rows, so that a query does not find itself; ties go to the smaller of ``ids``.
     """
     size = max(queries.shape[1], vectors.shape[1])
     queries = np.pad(queries, ((0, 0), (0, size - queries.shape[1])))
     columns = np.ascontiguousarray(np.pad(vectors, ((0, 0), (0, size - vectors.shape[1]))).T)
     # Doubles hold every sum exactly below 2**53; beyond, Python's integers do.
-    exact = float(np.abs(queries).max(initial=0)) * float(np.abs(columns).max(initial=0)) * size < 2**53
+    largest = float(np.abs(queries).max(initial=0)), float(np.abs(columns).max(initial=0))
+    exact = largest[0] * largest[1] * size < 2**53
+    rounding = np.zeros(columns.shape[1]) if exact else np.sqrt((columns**2).sum(axis=0)) * size * 2.0**-50
     cuts = list(range(0, size, DIMENSIONS))
     rest = [np.sqrt((columns[cut:] ** 2).sum(axis=0)) for cut in cuts[1:]] + [np.zeros(columns.shape[1])]
     first = queries[:, :DIMENSIONS] @ columns[:DIMENSIONS]
@@ -74,15 +89,16 @@ def best_products(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, row
         for step, cut in enumerate(cuts):
             if step:
                 sums = sums + query[cut : cut + DIMENSIONS] @ columns[cut : cut + DIMENSIONS, left]
-            bound = np.sqrt((query[cut + DIMENSIONS :] ** 2).sum()) * rest[step][left] * (1 + 1e-9)
-            if exact and len(left) > k:
+            error = 0.0 if exact else np.sqrt((query**2).sum()) * rounding[left]
+            bound = np.sqrt((query[cut + DIMENSIONS :] ** 2).sum()) * rest[step][left] * (1 + 1e-9) + error
+            if max(largest) < LARGEST and len(left) > k:
                 low = np.partition(sums - bound, len(left) - k)[len(left) - k]
-                alive = sums + bound >= low - 1e-6 * abs(low)
+                # Scores beyond 64 bits count as equal.
+                low = min(low, 2.0**63) if low > -(2.0**63) else -np.inf
+                alive = sums + bound >= low - 1e-6 * abs(low) if np.isfinite(low) else np.ones(len(left), bool)
                 left, sums = left[alive], sums[alive]
         if not exact:
-            whole = [int(x) for x in query]
-            products = [sum(a * int(b) for a, b in zip(whole, columns[:, place])) for place in left]
-            sums = np.array([min(max(x, -(2**63)), 2**63 - 1) for x in products], np.int64)
+            sums = whole_products(query, columns[:, left])
         scores = sums.astype(np.int64)
         order = np.lexsort((ids[left], ~scores))[:k]
         yield number, left[order], scores[order]

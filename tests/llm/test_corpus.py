@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -165,6 +166,23 @@ def test_search_is_exact(spark):
     assert sorted(map(tuple, got), key=order) == sorted(expected, key=order)
 
 
+def test_search_with_huge_values_prunes():
+    draw = np.random.default_rng(4)
+    vectors = np.floor(256 * draw.normal(size=(3000, 64)))
+    vectors[5], vectors[6:9], vectors[9] = 2.0**70, 2.0**60 + 2.0**20, -(2.0**45)
+    vectors[10:500] = vectors[10] * 2.0**30  # many equal ones
+    ids = np.arange(len(vectors))[::-1].copy()
+    queries = [0, 5, 6, 9, 11, 600]
+    began = time.perf_counter()
+    got = list(vector_search.best_products(vectors[queries], ids[queries], vectors, ids, ids, 5))
+    assert time.perf_counter() - began < 2
+    whole = [[int(x) for x in v] for v in vectors]
+    for (number, places, scores), own in zip(got, queries):
+        products = {j: min(max(sum(a * b for a, b in zip(whole[own], v)), -(2**63)), 2**63 - 1) for j, v in enumerate(whole) if j != own}
+        best = sorted(products, key=lambda j: (-products[j], ids[j]))[:5]
+        assert places.tolist() == best and scores.tolist() == [products[j] for j in best]
+
+
 def test_chat_perspectives(spark):
     # Turns made up for the test.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "<|end|> ho"), (1, 2, "bob", "<|end|> ho"), (1, 300, "ann", None), (None, 0, "ann", "x"), (None, 0, "ann", "y")]
