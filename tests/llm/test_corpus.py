@@ -195,6 +195,32 @@ def test_chat_perspectives(spark):
     assert len(got) == 6 and sum(r.conv_id is None for r in got) == 2
 
 
+def test_long_dialogues_keep_instructions_and_repeats(spark):
+    # Turns made up for the test.
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 5, "bob", "Ho"), (1, 6, "system", "Be brief"), (1, 9, "ann", "Bye")]
+    rows += [(2, None, "ann", "ok"), (2, None, "ann", "ok"), (2, 3, "bob", "yes")] + [(3, None, "ann", "ok")] * 30 + [(3, 0, "system", "Count"), (3, 1, "bob", "So?")]
+    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), part_turns=4).collect()
+    turn = lambda name, text: f"<|start|>{name}\n{text}<|end|>\n"
+    ann = {(r.conv_id, r.part): r.text for r in got if r.speaker == "ann"}
+    kind = turn("system", "Be kind")
+    assert ann[1, 0] == kind + turn("assistant", "Hi")
+    assert ann[1, 1] == kind + turn("user name=bob", "Ho") + turn("system", "Be brief")
+    assert ann[1, 2] == kind + turn("assistant", "Bye")
+    assert ann[2, 0] == turn("assistant", "ok") * 2 + turn("user name=bob", "yes")
+    # Thirty turns without a number are dealt to parts of their own.
+    loose = [text for (conv, part), text in ann.items() if conv == 3 and part < 0]
+    assert len(loose) > 3 and sum(text.count(turn("assistant", "ok")) for text in loose) == 30
+    assert all(text.startswith(turn("system", "Count")) for text in loose)
+    assert ann[3, 0] == turn("system", "Count") + turn("user name=bob", "So?")
+    for r in got:
+        assert all(r.text[s.start : s.start + s.length].endswith("<|end|>\n") for s in r.loss_spans)
+        assert len(r.loss_spans) == r.text.count("<|start|>assistant")
+
+
+def test_no_dialogues(spark):
+    assert chat.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_licenses(spark):
     filler = "lorem ipsum dolor sit amet " * 40
     rows = [(1, filler + "released UNDER the MIT license!! " + filler), (2, filler), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 2.0."), (6, "under the License")]
