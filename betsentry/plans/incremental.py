@@ -58,6 +58,17 @@ def touched_groups(new_typed: DataFrame) -> DataFrame:
     return acts.select("customer_id", "date", nk.alias("null_key_kind")).distinct()
 
 
+def events_near(log_typed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The log's rows on the days of ``groups``, and those without a valid day if a group has none.
+
+    Days are compared as the text that the log holds, so the scan skips files
+    and row groups without them. They are as few as the days of one batch.
+    """
+    days = [r["date"] for r in groups.select("date").distinct().collect()]
+    dated = F.col("date_text").isin([day.isoformat() for day in days if day is not None])
+    return log_typed.where(dated | F.col("date").isNull() if None in days else dated)
+
+
 def upsert_daily(spark: SparkSession, path: str, log_typed: DataFrame, new_typed: DataFrame) -> None:
     """Recompute the groups ``new_typed`` touches from ``log_typed`` and merge them in.
 
@@ -66,7 +77,7 @@ def upsert_daily(spark: SparkSession, path: str, log_typed: DataFrame, new_typed
     ensure_checkpoint_dir(spark)
     groups = touched_groups(new_typed).checkpoint()
     nk = F.when(F.col("customer_id").isNull() | F.col("date").isNull(), F.col("kind"))
-    log = log_typed.withColumn("null_key_kind", nk)
+    log = events_near(log_typed, groups).withColumn("null_key_kind", nk)
     affected_log = log.join(groups, _null_safe(log, groups, GROUP_KEYS), "left_semi").drop("null_key_kind")
     recomputed = daily_rows(affected_log)
     current = spark.read.parquet(path)

@@ -34,6 +34,17 @@ def test_upsert_daily_twice_changes_nothing(spark, sf0001, tmp_path):
     assert_same_rows(incremental.read_daily_table(spark, table).collect(), once)
 
 
+def test_upsert_reads_only_the_days_of_the_batch(spark, sf0001):
+    log = jobs.typed(spark, sf0001)
+    dated = incremental.touched_groups(log.where("date = '2024-03-05'"))
+    near = incremental.events_near(log, dated)
+    assert "EqualTo(date,2024-03-05)" in near._jdf.queryExecution().executedPlan().toString()
+    assert near.count() == log.where("date = '2024-03-05'").count() > 0
+    undated = dated.unionByName(dated.selectExpr("customer_id", "CAST(NULL AS DATE) AS date", "null_key_kind"))
+    assert incremental.events_near(log, undated).count() == log.where("date = '2024-03-05' OR date IS NULL").count()
+    assert incremental.events_near(log, dated.where("false")).isEmpty()
+
+
 def test_upsert_features_equals_recompute(spark, sf0001, tmp_path):
     log, _ = _combined(spark, sf0001, tmp_path)
     full = features.customer_features(typed_events(log), corrected=True)
