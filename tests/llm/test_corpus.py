@@ -264,3 +264,36 @@ def test_quality_learns_and_shrinks(spark):
     assert all(r.good == (r.doc_id % 3 > 0) for r in got if r.doc_id is not None and r.doc_id >= 150)
     unlabelled = quality.score_quality(spark.createDataFrame(rows, DOCUMENTS), labels.where("false"), "source", "lang")
     assert {round(r.text_score, 6) for r in unlabelled.collect()} == {0.5}
+
+
+def test_quality_of_held_out_documents(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = quality.score_quality(docs, labels.where(~held_out), "source", "lang")
+    known = scores.join(labels.where(held_out & F.col("quality").isNotNull()), "doc_id").select("good", "quality").collect()
+    right = sum(r.good == (r.quality == 1) for r in known) / len(known)
+    commonest = max(Counter(r.quality for r in known).values()) / len(known)
+    assert right > max(0.95, commonest), (right, commonest)
+
+
+def test_license_windows_miss_nothing(spark):
+    # Notices made up for the test; copies lack or change some words. Every window of a text is compared with every notice.
+    draw = random.Random(6)
+    notices = {f"n{k}": " ".join(f"w{k}x{j}" for j in range(size)) for k, size in enumerate([6, 9, 14, 22, 40, 75])}
+    shingles = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    texts = []
+    for _ in range(300):
+        copy = notices[draw.choice(sorted(notices))].split()
+        for place in draw.sample(range(len(copy)), draw.randrange(3)):
+            copy[place] = "changed"
+        fill = lambda: [f"f{draw.randrange(900)}" for _ in range(draw.randrange(120))]
+        texts.append(fill() + copy + fill())
+    expected = set()
+    for i, words in enumerate(texts):
+        for name, notice in notices.items():
+            whole, size = shingles(notice.split()), len(notice.split())
+            if any(100 * len(whole & shingles(words[a : a + size])) >= 80 * len(whole) for a in range(len(words))):
+                expected.add((i, name))
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(rows, {name: (text,) for name, text in notices.items()}).collect()}
+    assert got == expected and 100 < len(expected) < 300
