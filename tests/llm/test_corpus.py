@@ -266,6 +266,24 @@ def test_quality_learns_and_shrinks(spark):
     assert {round(r.text_score, 6) for r in unlabelled.collect()} == {0.5}
 
 
+def test_quality_learns_words(spark):
+    # Good and bad texts look alike and differ only in some of their words. All are made up for the test.
+    draw = random.Random(8)
+    common, good, bad = ([f"{''.join(draw.choices('abcdefghij', k=6))}" for _ in range(size)] for size in (60, 12, 12))
+    rows = [(i, " ".join(draw.choices(common, k=40) + draw.choices(good if i % 2 else bad, k=6)), "s", "en", None) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    scores = {r.doc_id: r.good for r in quality.score_quality(docs, labels, "source", "lang").collect()}
+    assert sum(scores[i] == (i % 2 == 1) for i in range(300, 400)) >= 95
+    weights, _ = quality.fit_classifier(docs, labels, most_labelled=0)
+    assert not weights.any()
+
+
+def test_quality_of_no_documents(spark):
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int")
+    assert quality.score_quality(spark.createDataFrame([], DOCUMENTS), labels, "source", "lang").collect() == []
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
