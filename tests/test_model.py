@@ -221,3 +221,16 @@ def test_scores_by_band_counts_every_customer(spark):
     assert rows[("25-34", "F")].predicted_high_risk == 1
     assert rows[(None, None)].customers == 1
     assert sum(r.customers for r in rows.values()) == 4
+
+
+def test_trees_do_not_depend_on_the_order_of_rows():
+    rng = np.random.default_rng(3)
+    column = rng.integers(0, 40, 3000)
+    binned = np.column_stack([column, 40 - column, column])
+    gradient, curvature = rng.normal(size=3000), rng.uniform(0.01, 0.25, 3000)
+    trees = set()
+    for _ in range(10):
+        order = rng.permutation(3000)
+        features, bins, _ = grow_tree(binned[order], gradient[order], curvature[order], BoostParams(5))
+        trees.add((tuple(features), tuple(bins)))
+    assert len(trees) == 1
