@@ -234,3 +234,12 @@ def test_trees_do_not_depend_on_the_order_of_rows():
         features, bins, _ = grow_tree(binned[order], gradient[order], curvature[order], BoostParams(5))
         trees.add((tuple(features), tuple(bins)))
     assert len(trees) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.holdout_evaluation])
+def test_features_are_computed_once_per_job(spark, sf0001, monkeypatch, job):
+    written, write, train = [], jobs.replace_keyed_table, jobs.risk_model.train_classifier
+    monkeypatch.setattr(jobs, "replace_keyed_table", lambda *args: written.append(args[1]) or write(*args))
+    monkeypatch.setattr(jobs.risk_model, "train_classifier", lambda *args: train(*args, trials=1))
+    assert job(spark, sf0001).count() > 0
+    assert written == ["customer_features_corrected"]
