@@ -236,7 +236,7 @@ def test_trees_do_not_depend_on_the_order_of_rows():
     assert len(trees) == 1
 
 
-@pytest.mark.parametrize("job", [jobs.holdout_evaluation])
+@pytest.mark.parametrize("job", [jobs.holdout_evaluation, jobs.save_and_reload_model])
 def test_features_are_computed_once_per_job(spark, sf0001, monkeypatch, job):
     written, write, train = [], jobs.replace_keyed_table, jobs.risk_model.train_classifier
     monkeypatch.setattr(jobs, "replace_keyed_table", lambda *args: written.append(args[1]) or write(*args))
