@@ -142,7 +142,9 @@ def _merge_into_days(spark: SparkSession, typed: DataFrame, table: str, staging:
         finally:
             added.unpersist()
         staged = spark.read.parquet(staging).drop(BATCH_COL)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
+    # Dealt by ranges of days, each task writes a few files instead of one for every day.
+    by_day = staged.repartitionByRange("date", "customer_id")
+    by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
 
 
 def daily_activity_stream(
