@@ -2,21 +2,32 @@
 
 The feed is dirty: exact repeated rows, customers who never registered or
 registered twice, dates in other layouts, rows landing days late. Each check
-is one aggregate over the log, so each costs a single shuffle with map-side
-partial aggregation.
+is one aggregate over the log, so each costs a single shuffle. Checks that
+compare whole rows deal them out before grouping: nearly all rows differ, so
+grouping them earlier would only fill memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from betsentry.functions.columns import count_when, iso_day
+from betsentry.session import dealt
 from betsentry.sources.event_log import ACTIVITY_KINDS, KINDS, REGISTER
 
 LATE_AFTER_HOURS = 48
 
 
+def _repeats_together(events: DataFrame) -> DataFrame:
+    """The rows dealt out so that equal ones meet in one task; they come from one file, so they are few.
+
+    Fractions are left out of the dealing: 0.0 and -0.0 are equal, but not dealt alike.
+    """
+    return dealt(events, *[f.name for f in events.schema if not isinstance(f.dataType, FractionalType)])
+
+
 def event_log_duplicates(events: DataFrame) -> DataFrame:
     """Rows occurring two or more times, identical in every column, with copies."""
     cols = events.columns
@@ -25,7 +36,7 @@ def event_log_duplicates(events: DataFrame) -> DataFrame:
 
 def dedupe_event_log(events: DataFrame) -> DataFrame:
     """The log with exact repeated rows kept once; values are unchanged."""
-    return events.dropDuplicates()
+    return _repeats_together(events).dropDuplicates()
 
 
 def unregistered_customers(typed: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from betsentry import jobs
 from betsentry.model.lookup import lookup_from_table
-from betsentry.operators import daily, features, routing
+from betsentry.operators import daily, features, quality, routing
 from betsentry.plans import refresh, risk_model
+from betsentry.sources.event_log import EVENT_SCHEMA
 
 
 def plan_text(df) -> str:
@@ -86,3 +88,23 @@ def test_features_before_the_first_flag_sum_up_the_log_once(spark, sf0001):
     # The activity comes from written daily rows; only the registrations are read from the log again.
     plan = plan_text(jobs.point_in_time_training_set(spark, sf0001))
     assert plan.count("FileScan") == 1
+
+
+@pytest.fixture
+def one_bet(spark):
+    """A log of a single made-up bet; plans are then laid out without adaptive execution."""
+    row = ("c1", "18-24", "F", "2024-03-05", 1, "bet", "slots", 5.0, "win", 2.0, 10.0, 12.0, None, None, "a.csv")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield spark.createDataFrame([row], StructType([*EVENT_SCHEMA, StructField("src_file", StringType())]))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def before_the_shuffle(plan: str) -> str:
+    """The part of a plan that runs below its last exchange in the text, where the log is read."""
+    return plan[plan.rindex("Exchange hashpartitioning"):]
+
+
+def test_whole_rows_are_not_grouped_before_they_are_dealt_out(one_bet):
+    for found in (quality.dedupe_event_log(one_bet),):
+        plan = plan_text(found)
+        assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in before_the_shuffle(plan)
