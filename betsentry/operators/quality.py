@@ -31,7 +31,7 @@ def _repeats_together(events: DataFrame) -> DataFrame:
 def event_log_duplicates(events: DataFrame) -> DataFrame:
     """Rows occurring two or more times, identical in every column, with copies."""
     cols = events.columns
-    return events.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return _repeats_together(events).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def dedupe_event_log(events: DataFrame) -> DataFrame:

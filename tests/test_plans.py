@@ -105,6 +105,6 @@ def before_the_shuffle(plan: str) -> str:
 
 
 def test_whole_rows_are_not_grouped_before_they_are_dealt_out(one_bet):
-    for found in (quality.dedupe_event_log(one_bet),):
+    for found in (quality.event_log_duplicates(one_bet), quality.dedupe_event_log(one_bet)):
         plan = plan_text(found)
         assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in before_the_shuffle(plan)
