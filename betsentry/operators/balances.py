@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from betsentry.sources.event_log import BET, DEPOSIT, WITHDRAWAL, typed_events
+from betsentry.sources.event_log import BET, DEPOSIT, WITHDRAWAL, once_per_day
 
 
 def reconcile_account_balances(events: DataFrame) -> DataFrame:
@@ -19,14 +19,13 @@ def reconcile_account_balances(events: DataFrame) -> DataFrame:
     with an unknown balance is NULL.
     """
     kind, number = F.col("event_type"), F.col("date_transaction_id")
-    once = typed_events(events.where(kind.isin(BET, DEPOSIT, WITHDRAWAL) & F.col("customer_id").isNotNull()).dropDuplicates())
+    once = once_per_day(events.where(kind.isin(BET, DEPOSIT, WITHDRAWAL)))
     moved = F.when(kind == BET, F.col("win_loss_amount")).when(kind == DEPOSIT, F.col("deposit_amount")).otherwise(-F.col("withdrawal_amount"))
     # A NULL sorts before any balance, so the largest is never one; for the smallest, NULLs are put last.
     first = F.min(F.when(number.isNotNull(), F.struct(number, F.col("initial_balance").isNull().alias("unknown"), "initial_balance")))
     last = F.max(F.when(number.isNotNull(), F.struct(number, "ending_balance")))
     days = (
-        once.where("date IS NOT NULL")
-        .groupBy("customer_id", "date")
+        once.groupBy("customer_id", "date")
         .agg(
             F.count("*").alias("events"),
             first["initial_balance"].alias("opening_balance"),
