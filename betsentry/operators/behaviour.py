@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from betsentry.functions.columns import count_when, mean2
 from betsentry.operators.features import first_registrations
-from betsentry.sources.event_log import BET, DEPOSIT, FLAG, typed_events
+from betsentry.sources.event_log import BET, DEPOSIT, FLAG, once_per_day
 
 SELF_EXCLUSION = "self_exclusion_request"
 
@@ -136,7 +136,7 @@ def loss_chasing_deposits(events: DataFrame) -> DataFrame:
     the section before are compared with those of its own. Bets that share a
     deposit's number have no side and are left out.
     """
-    rows = _dated(typed_events(events.distinct()), BET, DEPOSIT).where("date_transaction_id IS NOT NULL")
+    rows = once_per_day(events.where(F.col("event_type").isin(BET, DEPOSIT) & F.col("date_transaction_id").isNotNull()))
     bet, deposit = (F.col("event_type") == kind for kind in (BET, DEPOSIT))
     numbered = rows.groupBy("customer_id", "date", "date_transaction_id").agg(
         F.max(deposit).alias("is_deposit"),

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from betsentry import jobs
 from betsentry.model.lookup import lookup_from_table
-from betsentry.operators import balances, daily, features, quality, routing
+from betsentry.operators import balances, behaviour, daily, features, quality, routing
 from betsentry.plans import refresh, risk_model
 from betsentry.sources.event_log import EVENT_SCHEMA
 
@@ -114,3 +114,7 @@ def test_balances_are_reconciled_with_one_shuffle_of_the_events(one_bet):
     # The second one deals out the days of each customer.
     plan = plan_text(balances.reconcile_account_balances(one_bet))
     assert plan.count("Exchange hashpartitioning") == 2 and "Aggregate" not in before_the_shuffle(plan)
+
+
+def test_chased_losses_are_found_with_one_shuffle(one_bet):
+    assert plan_text(behaviour.loss_chasing_deposits(one_bet)).count("Exchange hashpartitioning") == 1
