@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from betsentry.functions.columns import count_when, mean2
 from betsentry.operators.features import first_registrations
+from betsentry.session import dealt
 from betsentry.sources.event_log import BET, DEPOSIT, FLAG, once_per_day
 
 SELF_EXCLUSION = "self_exclusion_request"
@@ -56,27 +57,30 @@ def stake_change_points(typed: DataFrame) -> DataFrame:
     """
     days = _dated(typed, BET).where("wager_amount IS NOT NULL").groupBy("customer_id", "date").agg(F.sum("wager_amount").alias("stake"))
     own = Window.partitionBy("customer_id")
+    by_stake = own.orderBy("stake")
     by_day = own.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = days.select(
-        "customer_id",
-        "date",
-        "stake",
-        F.count("*").over(own).alias("n"),
-        F.sum("stake").over(own).alias("total"),
-        (F.rank().over(own.orderBy(F.desc("stake"))) - F.rank().over(own.orderBy("stake"))).cast("long").alias("larger"),
+    # Days up to a stake, its equals included, are counted in the same order as its rank: one sort gives both.
+    smaller, larger = F.rank().over(by_stake) - 1, F.col("n") - F.count("*").over(by_stake)
+    ranked = (
+        dealt(days, "customer_id")
+        .withColumn("n", F.count("*").over(by_stake.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .select("customer_id", "date", "stake", "n", (larger - smaller).alias("larger"))
     )
     splits = ranked.select(
         "customer_id",
         "n",
-        "total",
+        "stake",
         F.lead("date").over(own.orderBy("date")).alias("changed_on"),
         F.count("*").over(by_day).alias("days_before"),
         F.sum("stake").over(by_day).alias("before"),
         F.sum("larger").over(by_day).alias("shift"),
-    ).where("changed_on IS NOT NULL AND shift != 0")
-    best = splits.groupBy("customer_id").agg(F.max_by(F.struct(*splits.columns[1:]), F.struct(F.abs("shift"), -F.col("days_before"))).alias("s"))
+    )
+    # The last day splits nothing: the shift over all days is 0.
+    order = F.when(F.col("shift") != 0, F.struct(F.abs("shift"), -F.col("days_before")))
+    split = F.struct("n", "changed_on", "days_before", "before", "shift")
+    best = splits.groupBy("customer_id").agg(F.max_by(split, order).alias("s"), F.sum("stake").alias("total")).where("s IS NOT NULL")
     n = F.col("n").cast("double")
-    return best.select("customer_id", "s.*").select(
+    return best.select("customer_id", "total", "s.*").select(
         "customer_id",
         F.col("n").alias("betting_days"),
         "changed_on",

@@ -9,7 +9,7 @@ from betsentry import jobs
 from betsentry.model.lookup import lookup_from_table
 from betsentry.operators import balances, behaviour, daily, features, quality, routing
 from betsentry.plans import refresh, risk_model
-from betsentry.sources.event_log import EVENT_SCHEMA
+from betsentry.sources.event_log import EVENT_SCHEMA, typed_events
 
 
 def plan_text(df) -> str:
@@ -118,3 +118,9 @@ def test_balances_are_reconciled_with_one_shuffle_of_the_events(one_bet):
 
 def test_chased_losses_are_found_with_one_shuffle(one_bet):
     assert plan_text(behaviour.loss_chasing_deposits(one_bet)).count("Exchange hashpartitioning") == 1
+
+
+def test_stake_shifts_sort_the_days_twice(one_bet):
+    # Once by stake and once by date.
+    plan = plan_text(behaviour.stake_change_points(typed_events(one_bet)))
+    assert sum(line.lstrip(" +-:*()0123456789").startswith("Sort [") for line in plan.splitlines()) == 2
