@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from betsentry import jobs
 from betsentry.model import registry
-from betsentry.operators.features import MODEL_FEATURES
+from betsentry.operators.features import MODEL_FEATURES, features_at
 from betsentry.plans import model_upkeep
 from betsentry.session import fresh_dir
 
@@ -43,6 +43,14 @@ def test_snapshot_knows_nothing_later(spark, sf0001):
     assert sorted(earlier) == sorted(r[:-1] for r in got)
 
 
+def test_backtest_sums_up_the_activity_once_for_all_days(spark, sf0001, monkeypatch):
+    asked = []
+    monkeypatch.setattr(model_upkeep, "features_at", lambda events, days: asked.append(days) or features_at(events, days))
+    assert len(jobs.backtest_early_warning(spark, sf0001).collect()) == 3
+    # The cut-off days, and the days 90 days before them.
+    assert [len(days) for days in asked] == [6]
+
+
 def test_effects_explain_the_score(spark, sf0001):
     features = jobs.corrected_features(spark, sf0001)
     # Labels made up for the test: many deposits mean risk, nothing else does.
