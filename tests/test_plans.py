@@ -124,3 +124,9 @@ def test_stake_shifts_sort_the_days_twice(one_bet):
     # Once by stake and once by date.
     plan = plan_text(behaviour.stake_change_points(typed_events(one_bet)))
     assert sum(line.lstrip(" +-:*()0123456789").startswith("Sort [") for line in plan.splitlines()) == 2
+
+
+def test_activity_is_dealt_out_before_features_sum_it_up(one_bet):
+    lines = plan_text(features.customer_features(typed_events(one_bet), corrected=True)).splitlines()
+    dealt = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(customer_id" in line and ", date" in line]
+    assert len(dealt) == 1 and "Aggregate" not in lines[dealt[0] + 1]
