@@ -236,6 +236,16 @@ def test_trees_do_not_depend_on_the_order_of_rows():
     assert len(trees) == 1
 
 
+def test_summing_two_features_at_once_grows_the_same_trees(monkeypatch):
+    rng = np.random.default_rng(4)
+    binned, gradient, curvature = rng.integers(0, 64, (3000, 3)).astype(np.uint8), rng.normal(size=3000), rng.uniform(0.01, 0.25, 3000)
+    trees = []
+    for rows in (0, 3000):
+        monkeypatch.setattr(training, "PAIRED_ROWS", rows)
+        trees.append(grow_tree(binned, gradient, curvature, BoostParams(6, gamma=2, min_child_weight=5)))
+    assert all(np.array_equal(one, other) for one, other in zip(*trees))
+
+
 @pytest.mark.parametrize("job", [jobs.holdout_evaluation, jobs.save_and_reload_model])
 def test_features_are_computed_once_per_job(spark, sf0001, monkeypatch, job):
     written, write, train = [], jobs.replace_keyed_table, jobs.risk_model.train_classifier
