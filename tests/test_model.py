@@ -246,6 +246,16 @@ def test_summing_two_features_at_once_grows_the_same_trees(monkeypatch):
     assert all(np.array_equal(one, other) for one, other in zip(*trees))
 
 
+def test_trials_fitted_side_by_side_take_equally_long():
+    trials = dict(enumerate(draw_trials(), 1))
+    for first in range(1, 101, 20):
+        wave = {i: trials[i] for i in range(first, first + 20)}
+        lane_of, work = training.shared_out(wave, 4), [0] * 4
+        for i, params in wave.items():
+            work[lane_of[i]] += params.n_estimators * (params.max_depth + 1)
+        assert max(work) < 1.05 * sum(work) / 4
+
+
 @pytest.mark.parametrize("job", [jobs.holdout_evaluation, jobs.save_and_reload_model])
 def test_features_are_computed_once_per_job(spark, sf0001, monkeypatch, job):
     written, write, train = [], jobs.replace_keyed_table, jobs.risk_model.train_classifier
