@@ -8,6 +8,7 @@ Once readers use the new database, the old one can be dropped with its storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from betsentry.operators import features
 from betsentry.plans.refresh import refresh_event_tables
@@ -15,6 +16,10 @@ from betsentry.plans.tables import replace_keyed_table, replace_table
 from betsentry.session import ensure_checkpoint_dir
 from betsentry.sources.event_log import typed_events
 
+#: Up to so many erased customers go to every executor, so that the log is not shuffled. Spark's own
+#: estimate comes from the size of the requests, which is many times that of the customers they name.
+MOST_BROADCAST = 1_000_000
+
 
 def without_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of everyone else, repeated rows included. Keys are compared exactly; rows without a customer stay."""
@@ -36,6 +41,8 @@ def erase_customers(log: DataFrame, accounts: DataFrame, requests: DataFrame, da
         raise ValueError(f"{database} exists; erasure writes to a new database")
     ensure_checkpoint_dir(spark)
     erased = requests.where("customer_id IS NOT NULL").select("customer_id").distinct().checkpoint()
+    if erased.count() <= MOST_BROADCAST:
+        erased = F.broadcast(erased)
     remaining = replace_table(without_customers(log, erased), "event_log", database)
     refresh_event_tables(spark, remaining, database)
     customers = without_customers(accounts, erased)
