@@ -99,12 +99,10 @@ def route_silver_stream(
     stream = read_stream(spark, source, schema, max_files)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_events(batch).persist()
-        try:
-            for kind in routing.ROUTES:
-                write_batch_partition(routing.route(typed, kind), paths.table(kind), batch_id)
-        finally:
-            typed.unpersist()
+        # The scan reads only what a table needs; that takes less than keeping whole typed events for all five.
+        typed = typed_events(batch)
+        for kind in routing.ROUTES:
+            write_batch_partition(routing.route(typed, kind), paths.table(kind), batch_id)
 
     q = _run(stream.writeStream.foreachBatch(each), checkpoint, available_now)
     return _finish(q, available_now)
