@@ -130,3 +130,11 @@ def test_activity_is_dealt_out_before_features_sum_it_up(one_bet):
     lines = plan_text(features.customer_features(typed_events(one_bet), corrected=True)).splitlines()
     dealt = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(customer_id" in line and ", date" in line]
     assert len(dealt) == 1 and "Aggregate" not in lines[dealt[0] + 1]
+
+
+def test_activity_is_dealt_out_before_the_daily_table_sums_it_up(spark, one_bet, monkeypatch):
+    written = {}
+    monkeypatch.setattr(refresh, "replace_table", lambda rows, name, *_, **__: written.setdefault(name, rows))
+    refresh.refresh_event_tables(spark, one_bet, "plan_check")
+    plan = plan_text(written["gold_daily_activity"])
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in before_the_shuffle(plan)
